@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -23,20 +26,20 @@ def epoch_seconds_to_local(c, tz: str) -> Column:
     Halves round away from zero. Null stays null.
     """
     secs = F.round(_col(c), 0).cast("bigint")
-    utc_wall = F.timestamp_add("SECOND", secs, _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("SECOND", secs, _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
 def epoch_nanos_to_local(c, tz: str) -> Column:
     """Epoch nanoseconds (bigint) -> local wall time, integer-dividing to seconds."""
     secs = F.floor(_col(c) / F.lit(1_000_000_000)).cast("bigint")
-    utc_wall = F.timestamp_add("SECOND", secs, _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("SECOND", secs, _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
 def instant_to_utc_wall(c) -> Column:
     """Zoned TIMESTAMP -> its UTC wall time as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _epoch_ntz())
 
 
 def instant_to_epoch_nanos(c) -> Column:

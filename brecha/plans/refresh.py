@@ -11,10 +11,11 @@ from brecha.operators import mart, reports, staging
 from brecha.session import run_folder
 from brecha.sinks import append_history as append_to_history
 from brecha.sinks import export_mart as write_export
-from brecha.sinks import write_outbox, write_table
+from brecha.sinks import history_view, write_outbox, write_table
 from brecha.sources import bars, payloads
 from brecha.sources.seed import load_exchange_names
 from brecha.sources.tables import Tables
+from brecha.streaming import last_observations
 
 
 def raw_tables(official: DataFrame, dollar: DataFrame, crypto: DataFrame, price_bars: DataFrame,
@@ -47,33 +48,54 @@ def history_from_landed(tables: dict[str, DataFrame], seed: DataFrame, cfg: Moni
     return history_from_raw(raw, seed, cfg)
 
 
-def _copy_history(spark: SparkSession, root: str, path: str) -> None:
-    """Start a working history at ``path`` from the stored one, partitioned by local date."""
-    stored = Tables(spark, root).rate_history.withColumn("processed_date", F.to_date("processed_at"))
-    write_table(stored, path, mode="overwrite", partition_by=["processed_date"])
-
-
 def append_history(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """Append the landed batches newer than the stored history to a working copy of it.
+    """Append the landed batches newer than the stored history; returns the batch times appended.
 
-    Returns the batch times appended. Running it again on its own output
+    The stored table under ``root`` is read only, so new batches go to a
+    folder of this run that extends it. Running it again on its own output
     appends nothing, because every candidate is then at or below the mark.
     """
     t = Tables(spark, root)
-    work = run_folder(spark, "append_history")
-    path = f"{work}/rate_history"
-    _copy_history(spark, root, path)
+    path = f"{run_folder(spark, 'append_history')}/rate_history"
     seed = load_exchange_names(t.exchange_names)
     landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
-    return append_to_history(spark, history_from_landed(landed, seed, cfg), path)
+    return append_to_history(spark, history_from_landed(landed, seed, cfg), path, base=t.rate_history)
+
+
+def rows_with_previous(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows of ``batches`` plus, per rate, the rows of its last batch before the first of them.
+
+    That is all the mart needs to compute the lag and changes of those
+    batches, so a refresh extends the mart instead of rebuilding it.
+    """
+    first = batches.agg(F.min("processed_at")).first()[0]
+    new_rows = history.join(batches, "processed_at", "left_semi")
+    if first is None:
+        return new_rows
+    earlier = mart.non_official(history.filter(F.col("processed_at") < F.lit(first)))
+    return new_rows.unionByName(last_observations(earlier))
+
+
+def mart_for_batches(history: DataFrame, batches: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Mart rows of the given batches only."""
+    rows = mart.build_mart(rows_with_previous(history, batches), cfg)
+    return rows.join(batches, "processed_at", "left_semi")
+
+
+def alerts_for_batches(history: DataFrame, batches: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Outbox rows of the given batches only."""
+    out = reports.alert_outbox(rows_with_previous(history, batches), cfg)
+    return out.join(batches, "processed_at", "left_semi")
 
 
 def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """One refresh: land payloads and bars, append new batches, derive the mart, write report and outbox.
+    """One refresh: land payloads and bars, append new batches, extend the mart, write report and outbox.
 
-    Raw tables are written first, so the staging reads Parquet rather than
+    Raw tables are written first, so staging reads Parquet rather than
     re-parsing JSON, and a lost executor only repeats work since the last
-    written table. Returns the report rows written, with their batch time.
+    written table. The stored history under ``root`` is read only; new
+    batches are appended to this run's folder on top of it. Returns the
+    report rows written, with their batch time.
     """
     t = Tables(spark, root)
     work = run_folder(spark, "refresh_run")
@@ -85,15 +107,14 @@ def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) ->
     write_table(payloads.payload_quarantine(t.official_payloads, t.dollar_payloads, t.crypto_payloads, cfg),
                 f"{work}/quarantine")
     history_path = f"{work}/rate_history"
-    _copy_history(spark, root, history_path)
-    append_to_history(spark, history_from_raw(raw, seed, cfg), history_path)
-    history = spark.read.parquet(history_path).drop("processed_date")
-    write_table(mart.build_mart(history, cfg), f"{work}/mart")
+    appended = append_to_history(spark, history_from_raw(raw, seed, cfg), history_path, base=t.rate_history)
+    history = history_view(spark, history_path, base=t.rate_history)
+    write_table(mart_for_batches(history, appended, cfg).withColumn("processed_date", F.to_date("processed_at")),
+                f"{work}/mart", mode="append", partition_by=["processed_date"])
     newest = reports.newest_batch_time(history)
     report = reports.rate_report(history, cfg).withColumn("processed_at", F.lit(newest))
     write_table(report, f"{work}/report", mode="append")
-    latest_alerts = reports.alert_outbox(history.filter(F.col("processed_at") == F.lit(newest)), cfg)
-    write_outbox(spark, latest_alerts, f"{work}/outbox")
+    write_outbox(spark, alerts_for_batches(history, appended, cfg), f"{work}/outbox")
     return spark.read.parquet(f"{work}/report")
 
 

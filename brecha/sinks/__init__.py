@@ -39,21 +39,32 @@ def new_batches(candidates: DataFrame, high_water_mark) -> DataFrame:
     return candidates.filter(F.col("processed_at") > F.lit(high_water_mark))
 
 
-def append_history(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Append the batches of ``batch`` newer than the stored history at ``path``.
+def history_view(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame | None:
+    """The history as stored at ``path``, on top of a read-only ``base`` table when one is given."""
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        stored = stored.select(*HISTORY_COLUMNS)
+    if base is None:
+        return stored
+    base = base.select(*HISTORY_COLUMNS)
+    return base if stored is None else base.unionByName(stored)
+
 
-    Existing rows are never rewritten or de-duplicated. A missing or empty
-    table loads everything; a replayed batch is at or below the high-water
-    mark and adds nothing. Returns the distinct batch times that were appended.
+def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:
+    """Append the batches of ``batch`` newer than the history's latest batch to ``path``.
+
+    The history is the table at ``path``, plus ``base`` when the older part of
+    it lives in a table this job must not write. Existing rows are never
+    rewritten or de-duplicated. A missing or empty history loads everything; a
+    replayed batch is at or below the high-water mark and adds nothing.
+    Returns the distinct batch times that were appended.
     """
-    stored = read_if_exists(spark, path)
-    mark = stored_high_water_mark(stored)
+    mark = stored_high_water_mark(history_view(spark, path, base))
     fresh = new_batches(batch.select(*HISTORY_COLUMNS), mark)
     fresh = fresh.withColumn("processed_date", F.to_date("processed_at"))
     write_table(fresh, path, mode="append", partition_by=["processed_date"])
     appended = spark.read.parquet(path).select("processed_at")
-    appended = new_batches(appended, mark).distinct()
-    return appended
+    return new_batches(appended, mark).distinct()
 
 
 def write_outbox(spark: SparkSession, outbox: DataFrame, path: str) -> DataFrame:
