@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brecha.config import DEFAULT, MonitorConfig
 from brecha.operators import history as hist
-from brecha.operators import mart, reports, staging
+from brecha.operators import mart, reports, staging, ticks
 from brecha.session import run_folder
 from brecha.sinks import append_history as append_to_history
 from brecha.sinks import export_mart as write_export
@@ -42,6 +42,21 @@ def history_from_raw(raw: dict[str, DataFrame], seed: DataFrame, cfg: MonitorCon
     return hist.build_history(quotes, cfg)
 
 
+def history_from_slots(slots: DataFrame, seed: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Sampled tick slots -> staged crypto, other-dollar and MEP quotes -> the 15-column history.
+
+    The tick stream carries no official or share-implied rates, so those
+    benchmark columns are null unless a batch holds the rates themselves.
+    """
+    raw = ticks.slots_as_raw(slots, cfg)
+    quotes = hist.union_quotes(
+        staging.stage_other(raw["raw_other"], cfg),
+        staging.stage_crypto(raw["raw_crypto"], seed, cfg),
+        staging.stage_mep(raw["raw_mep"], cfg),
+    )
+    return hist.build_history(quotes, cfg)
+
+
 def history_from_landed(tables: dict[str, DataFrame], seed: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     raw = raw_tables(tables["official_payloads"], tables["dollar_payloads"], tables["crypto_payloads"],
                      tables["price_bars"], cfg)

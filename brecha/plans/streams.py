@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brecha import streaming
 from brecha.config import DEFAULT, MonitorConfig
-from brecha.plans.refresh import history_from_landed
+from brecha.plans.refresh import history_from_landed, history_from_slots
 from brecha.session import run_folder
 from brecha.sources.seed import load_exchange_names
 from brecha.sources.tables import Tables, table_path
@@ -47,3 +47,18 @@ def stream_alerts(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT)
     work = run_folder(spark, "stream_alerts")
     return streaming.alerts_stream(spark, table_path(root, "rate_history"), f"{work}/outbox",
                                    f"{work}/state", f"{work}/checkpoint", cfg)
+
+
+def stream_snapshot_history(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Grow the history from the tick stream: finished 30-minute slots become batches.
+
+    The stored history under ``root`` is the read-only base; slots after its
+    latest batch are appended to this run's folder. Returns the rows appended.
+    """
+    work = run_folder(spark, "stream_snapshot_history")
+    t = Tables(spark, root)
+    seed = load_exchange_names(t.exchange_names)
+    return streaming.snapshot_history_stream(
+        spark, table_path(root, "quote_ticks"), work, f"{work}/checkpoint",
+        lambda slots: history_from_slots(slots, seed, cfg), base=t.rate_history, cfg=cfg,
+    )

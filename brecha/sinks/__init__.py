@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brecha.session import path_exists
-from brecha.sources.schemas import HISTORY_COLUMNS
+from brecha.sources.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -41,9 +41,8 @@ def new_batches(candidates: DataFrame, high_water_mark) -> DataFrame:
 
 def history_view(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame | None:
     """The history as stored at ``path``, on top of a read-only ``base`` table when one is given."""
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        stored = stored.select(*HISTORY_COLUMNS)
+    # An explicit schema, so a folder written by an empty append reads as empty.
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(path) if path_exists(spark, path) else None
     if base is None:
         return stored
     base = base.select(*HISTORY_COLUMNS)
@@ -63,7 +62,8 @@ def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataF
     fresh = new_batches(batch.select(*HISTORY_COLUMNS), mark)
     fresh = fresh.withColumn("processed_date", F.to_date("processed_at"))
     write_table(fresh, path, mode="append", partition_by=["processed_date"])
-    appended = spark.read.parquet(path).select("processed_at")
+    # An explicit schema, so a history no batch has reached yet reads as empty.
+    appended = spark.read.schema("processed_at timestamp_ntz").parquet(path)
     return new_batches(appended, mark).distinct()
 
 

@@ -12,6 +12,10 @@ resumes without loss or repeats:
 * ``history_stream`` - new batch times from the landed tables drive
   ``build_history`` in ``foreachBatch``; appends follow the high-water-mark
   rule, so a replayed micro-batch adds nothing.
+* ``snapshot_history_stream`` - slots in append mode, so only finished slots
+  (the watermark has passed their end) come out, each exactly once; every
+  micro-batch of finished slots is stored, conformed and appended to the
+  history with the high-water-mark rule.
 * ``alerts_stream`` - each micro-batch of history rows is joined with the last
   observation per rate kept from earlier micro-batches, its alerts are
   written under ``batch=<id>`` and the carried state is versioned the same way.
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 from brecha.config import DEFAULT, MonitorConfig
 from brecha.operators import reports, ticks
 from brecha.operators.common import with_group_stats
-from brecha.sources.schemas import HISTORY_COLUMNS, TICK_SCHEMA
+from brecha.sources.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, TICK_SCHEMA
 from brecha.session import path_exists
 
 
@@ -135,6 +139,43 @@ def history_stream(spark: SparkSession, landed: dict[str, str], history_path: st
     return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
 
 
+def snapshot_history_stream(spark: SparkSession, ticks_path: str, out: str, checkpoint: str,
+                            build, base: DataFrame | None = None, cfg: MonitorConfig = DEFAULT,
+                            max_files: int | None = None, available_now: bool = True) -> DataFrame:
+    """Feed the history at ``{out}/rate_history`` from the tick stream, one finished slot at a time.
+
+    Each micro-batch's finished slots are first written to
+    ``{out}/slots/batch=<id>`` (replaced on replay), then read back and passed
+    to ``build(slots) -> history rows``, so the stateful aggregate runs once
+    per micro-batch and the history is built from a stored table. ``base`` is
+    an older, read-only part of the history: its latest batch is read once,
+    at start, and slots at or before it are not appended. A replayed
+    micro-batch is at or below the stored mark and adds nothing. Returns the
+    rows this stream appended.
+    """
+    from brecha.sinks import append_history, stored_high_water_mark
+
+    history_path = f"{out}/rate_history"
+    base_mark = stored_high_water_mark(base)
+    stream = read_stream(spark, ticks_path, TICK_SCHEMA, max_files).withWatermark("quoted_at", cfg.max_tick_delay)
+    slots = ticks.snapshot_rows(ticks.snapshot_aggregate(stream, cfg))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        slot_dir = f"{out}/slots/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(slot_dir)
+        rows = build(spark.read.parquet(slot_dir))
+        if base_mark is not None:
+            rows = rows.filter(F.col("processed_at") > F.lit(base_mark))
+        append_history(spark, rows, history_path)
+
+    writer = slots.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(process)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    _run(writer.start())
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select(*HISTORY_COLUMNS) \
+        if path_exists(spark, history_path) \
+        else spark.createDataFrame([], HISTORY_SCHEMA)
+
+
 # --- alerts ----------------------------------------------------------------------
 
 def last_observations(history: DataFrame) -> DataFrame:
