@@ -42,7 +42,8 @@ def new_batches(candidates: DataFrame, high_water_mark) -> DataFrame:
 def history_view(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame | None:
     """The history as stored at ``path``, on top of a read-only ``base`` table when one is given."""
     # An explicit schema, so a folder written by an empty append reads as empty.
-    stored = spark.read.schema(HISTORY_SCHEMA).parquet(path) if path_exists(spark, path) else None
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS) \
+        if path_exists(spark, path) else None
     if base is None:
         return stored
     base = base.select(*HISTORY_COLUMNS)
@@ -63,7 +64,7 @@ def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataF
     fresh = fresh.withColumn("processed_date", F.to_date("processed_at"))
     write_table(fresh, path, mode="append", partition_by=["processed_date"])
     # An explicit schema, so a history no batch has reached yet reads as empty.
-    appended = spark.read.schema("processed_at timestamp_ntz").parquet(path)
+    appended = spark.read.schema("processed_at timestamp_ntz").parquet(path).select("processed_at")
     return new_batches(appended, mark).distinct()
 
 
