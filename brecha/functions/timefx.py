@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -47,6 +46,11 @@ def instant_to_epoch_nanos(c) -> Column:
     return F.unix_micros(_col(c)) * F.lit(1000)
 
 
+def micros_since_epoch(c) -> Column:
+    """Wall time (NTZ) -> microseconds since 1970-01-01 00:00, a number that orders like the time."""
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(c))
+
+
 def seconds_between(earlier, later) -> Column:
     """Whole seconds from ``earlier`` to ``later``, rounded down (both NTZ or both zoned)."""
     micros = F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))

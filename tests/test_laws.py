@@ -181,3 +181,39 @@ def ingest_ticks_snapshot(spark, root):
 def test_checkpoint_root_comes_from_the_session(spark):
     assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert os.path.isabs(checkpoint_root(spark).replace("file:", ""))
+
+
+def test_previous_observation_equals_brute_force(spark):
+    import random
+    from datetime import timedelta
+
+    from brecha.operators.lagging import with_previous_observation
+
+    rnd = random.Random(7)
+    start = datetime(2024, 3, 1, 10, 0)
+    # Made-up series: null names and times, repeated times, null values, gaps of several days.
+    rows = []
+    for i in range(400):
+        name = rnd.choice(["a", "b", "c", None])
+        ts = None if rnd.random() < 0.05 else start + timedelta(hours=rnd.choice(range(0, 24 * 9, 7)))
+        v = None if rnd.random() < 0.1 else float(rnd.randint(0, 5))
+        w = None if rnd.random() < 0.3 else float(rnd.randint(0, 5))
+        rows.append((i, name, ts, v, w))
+    df = spark.createDataFrame(rows, "id int, name string, ts timestamp_ntz, v double, w double")
+    got = {r.id: (r.v_lagged, r.w_lagged)
+           for r in with_previous_observation(df, "name", "ts", ["v", "w"]).collect()}
+
+    def greatest(values):
+        present = [x for x in values if x is not None]
+        return max(present) if present else None
+
+    expected = {}
+    for i, name, ts, _, _ in rows:
+        earlier = [r for r in rows if r[1] == name and ts is not None and r[2] is not None and r[2] < ts]
+        if not earlier:
+            expected[i] = (None, None)
+            continue
+        prev = max(r[2] for r in earlier)
+        at_prev = [r for r in earlier if r[2] == prev]
+        expected[i] = (greatest(r[3] for r in at_prev), greatest(r[4] for r in at_prev))
+    assert got == expected
