@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brecha.config import DEFAULT, MonitorConfig
 from brecha.operators import history as hist
 from brecha.operators import mart, reports, staging, ticks
+from brecha.operators.common import join_null_safe
 from brecha.session import run_folder
 from brecha.sinks import append_history as append_to_history
 from brecha.sinks import export_mart as write_export
-from brecha.sinks import history_view, write_outbox, write_table
+from brecha.sinks import high_water_mark, history_view, stored_high_water_mark, write_outbox, write_table
 from brecha.sources import bars, payloads
 from brecha.sources.seed import load_exchange_names
+from brecha.sources.schemas import HISTORY_SCHEMA
 from brecha.sources.tables import Tables
 from brecha.streaming import last_observations
 
@@ -63,6 +67,19 @@ def history_from_landed(tables: dict[str, DataFrame], seed: DataFrame, cfg: Moni
     return history_from_raw(raw, seed, cfg)
 
 
+def landed_after(tables: dict[str, DataFrame], mark) -> dict[str, DataFrame]:
+    """Landed rows of batches newer than ``mark`` (all of them when it is None).
+
+    Every step from landed rows to history rows works batch by batch, so
+    dropping whole older batches first changes nothing in the newer ones; the
+    literal filter reaches the Parquet scans, and a refresh parses only what
+    is new.
+    """
+    if mark is None:
+        return dict(tables)
+    return {name: df.filter(F.col("processed_at") > F.lit(mark)) for name, df in tables.items()}
+
+
 def append_history(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Append the landed batches newer than the stored history; returns the batch times appended.
 
@@ -74,62 +91,109 @@ def append_history(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT)
     path = f"{run_folder(spark, 'append_history')}/rate_history"
     seed = load_exchange_names(t.exchange_names)
     landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
+    landed = landed_after(landed, high_water_mark(spark, path, t.rate_history))
     return append_to_history(spark, history_from_landed(landed, seed, cfg), path, base=t.rate_history)
 
 
+# Spans, in days, searched for each rate's last observation before new batches.
+LOOKBACK_DAYS = (1, 7, 31, 366, None)
+
+
+def previous_observations(history: DataFrame, names: DataFrame, before, spans=LOOKBACK_DAYS) -> DataFrame:
+    """For each rate in ``names``, the non-official rows of its last batch before ``before``.
+
+    Tries widening spans ending at ``before`` (one day, a week, ...) and
+    takes the first that holds every rate: each rate's last batch inside it
+    is then its last batch overall. A refresh therefore usually reads one
+    day of history. The last span (None) is the whole history before
+    ``before``, needed only when some rate was absent for longer, or is new.
+    Each span is a literal range on processed_at, which reaches the scan, and
+    each try is planned on its own, so plans do not grow with the tries.
+    """
+    earlier = mart.non_official(history).filter(F.col("processed_at") < F.lit(before))
+    earlier = join_null_safe(earlier, names, ["exchange_rate_name"], "left_semi")
+    wanted = names.count()
+    for days in spans:
+        if days is None:
+            return last_observations(earlier)
+        span = earlier.filter(F.col("processed_at") >= F.lit(before - timedelta(days=days)))
+        if span.select("exchange_rate_name").distinct().count() == wanted:
+            return last_observations(span)
+    return last_observations(earlier)
+
+
 def rows_with_previous(history: DataFrame, batches: DataFrame) -> DataFrame:
-    """Rows of ``batches`` plus, per rate, the rows of its last batch before the first of them.
+    """Rows of ``batches`` plus, per rate in them, the rows of its last batch before the first of them.
 
     That is all the mart needs to compute the lag and changes of those
     batches, so a refresh extends the mart instead of rebuilding it.
     """
     first = batches.agg(F.min("processed_at")).first()[0]
-    new_rows = history.join(batches, "processed_at", "left_semi")
     if first is None:
-        return new_rows
-    earlier = mart.non_official(history.filter(F.col("processed_at") < F.lit(first)))
-    return new_rows.unionByName(last_observations(earlier))
+        return history.filter(F.lit(False))
+    new_rows = history.filter(F.col("processed_at") >= F.lit(first)).join(batches, "processed_at", "left_semi")
+    names = mart.non_official(new_rows).select("exchange_rate_name").distinct()
+    return new_rows.unionByName(previous_observations(history, names, first))
 
 
-def mart_for_batches(history: DataFrame, batches: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """Mart rows of the given batches only."""
-    rows = mart.build_mart(rows_with_previous(history, batches), cfg)
-    return rows.join(batches, "processed_at", "left_semi")
+def mart_for_batches(history: DataFrame, batches: DataFrame, cfg: MonitorConfig = DEFAULT,
+                     context: DataFrame | None = None) -> DataFrame:
+    """Mart rows of the given batches only.
+
+    ``context`` is ``rows_with_previous(history, batches)`` when the caller
+    already has it.
+    """
+    context = rows_with_previous(history, batches) if context is None else context
+    return mart.build_mart(context, cfg).join(batches, "processed_at", "left_semi")
 
 
-def alerts_for_batches(history: DataFrame, batches: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """Outbox rows of the given batches only."""
-    out = reports.alert_outbox(rows_with_previous(history, batches), cfg)
-    return out.join(batches, "processed_at", "left_semi")
+def alerts_for_batches(history: DataFrame, batches: DataFrame, cfg: MonitorConfig = DEFAULT,
+                       context: DataFrame | None = None) -> DataFrame:
+    """Outbox rows of the given batches only; ``context`` as for ``mart_for_batches``."""
+    context = rows_with_previous(history, batches) if context is None else context
+    return reports.alert_outbox(context, cfg).join(batches, "processed_at", "left_semi")
 
 
 def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """One refresh: land payloads and bars, append new batches, extend the mart, write report and outbox.
 
-    Raw tables are written first, so staging reads Parquet rather than
-    re-parsing JSON, and a lost executor only repeats work since the last
-    written table. The stored history under ``root`` is read only; new
+    Only batches newer than the stored history are landed. Raw tables are
+    written first, so staging reads Parquet rather than re-parsing JSON, and
+    a lost executor only repeats work since the last written table. The new
+    batches and their rates' previous observations are written once and feed
+    the mart, the report and the alerts. The stored history under ``root`` is read only; new
     batches are appended to this run's folder on top of it. Returns the
     report rows written, with their batch time.
     """
     t = Tables(spark, root)
     work = run_folder(spark, "refresh_run")
     seed = load_exchange_names(t.exchange_names)
-    raw = raw_tables(t.official_payloads, t.dollar_payloads, t.crypto_payloads, t.price_bars, cfg)
+    landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
+    landed = landed_after(landed, stored_high_water_mark(t.rate_history))
+    raw = raw_tables(landed["official_payloads"], landed["dollar_payloads"], landed["crypto_payloads"],
+                     landed["price_bars"], cfg)
     for name, df in raw.items():
         write_table(df, f"{work}/{name}")
     raw = {name: spark.read.parquet(f"{work}/{name}") for name in raw}
-    write_table(payloads.payload_quarantine(t.official_payloads, t.dollar_payloads, t.crypto_payloads, cfg),
-                f"{work}/quarantine")
+    write_table(payloads.payload_quarantine(landed["official_payloads"], landed["dollar_payloads"],
+                                            landed["crypto_payloads"], cfg), f"{work}/quarantine")
     history_path = f"{work}/rate_history"
     appended = append_to_history(spark, history_from_raw(raw, seed, cfg), history_path, base=t.rate_history)
     history = history_view(spark, history_path, base=t.rate_history)
-    write_table(mart_for_batches(history, appended, cfg).withColumn("processed_date", F.to_date("processed_at")),
+    # The new batches and each of their rates' previous observation: everything
+    # the mart, the report and the alerts of this refresh read, written once.
+    write_table(rows_with_previous(history, appended), f"{work}/context")
+    context = spark.read.schema(HISTORY_SCHEMA).parquet(f"{work}/context")
+    write_table(mart_for_batches(history, appended, cfg, context).withColumn("processed_date", F.to_date("processed_at")),
                 f"{work}/mart", mode="append", partition_by=["processed_date"])
-    newest = reports.newest_batch_time(history)
-    report = reports.rate_report(history, cfg).withColumn("processed_at", F.lit(newest))
+    newest = high_water_mark(spark, history_path, t.rate_history)
+    if not context.isEmpty():
+        newest_rows = context
+    else:
+        newest_rows = rows_with_previous(history, spark.createDataFrame([(newest,)], "processed_at timestamp_ntz"))
+    report = reports.rate_report(newest_rows, cfg).withColumn("processed_at", F.lit(newest))
     write_table(report, f"{work}/report", mode="append")
-    write_outbox(spark, alerts_for_batches(history, appended, cfg), f"{work}/outbox")
+    write_outbox(spark, alerts_for_batches(history, appended, cfg, context), f"{work}/outbox")
     return spark.read.parquet(f"{work}/report")
 
 

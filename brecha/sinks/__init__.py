@@ -26,9 +26,19 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def stored_high_water_mark(history: DataFrame | None):
-    """``max(processed_at)`` of the stored history, or None for a missing or empty table."""
+    """``max(processed_at)`` of the stored history, or None for a missing or empty table.
+
+    A history partitioned by ``processed_date`` is asked for its greatest
+    partition first, which needs no data columns, and then for the greatest
+    batch time inside that partition only.
+    """
     if history is None:
         return None
+    if "processed_date" in history.columns:
+        day = history.agg(F.max("processed_date")).first()[0]
+        if day is None:
+            return None
+        history = history.filter(F.col("processed_date") == F.lit(day))
     return history.agg(F.max("processed_at")).first()[0]
 
 
@@ -50,6 +60,15 @@ def history_view(spark: SparkSession, path: str, base: DataFrame | None = None)
     return base if stored is None else base.unionByName(stored)
 
 
+def high_water_mark(spark: SparkSession, path: str, base: DataFrame | None = None):
+    """The latest batch of the history at ``path`` on top of ``base`` (None when both are empty)."""
+    marks = [stored_high_water_mark(base)]
+    if path_exists(spark, path):
+        marks.append(stored_high_water_mark(spark.read.schema(HISTORY_SCHEMA).parquet(path)))
+    marks = [m for m in marks if m is not None]
+    return max(marks) if marks else None
+
+
 def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:
     """Append the batches of ``batch`` newer than the history's latest batch to ``path``.
 
@@ -59,7 +78,7 @@ def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataF
     replayed batch is at or below the high-water mark and adds nothing.
     Returns the distinct batch times that were appended.
     """
-    mark = stored_high_water_mark(history_view(spark, path, base))
+    mark = high_water_mark(spark, path, base)
     fresh = new_batches(batch.select(*HISTORY_COLUMNS), mark)
     fresh = fresh.withColumn("processed_date", F.to_date("processed_at"))
     write_table(fresh, path, mode="append", partition_by=["processed_date"])
