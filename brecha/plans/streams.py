@@ -33,13 +33,18 @@ def snapshot_quotes_schedule(spark: SparkSession, root: str, cfg: MonitorConfig
 
 
 def stream_history(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """Grow a history from the landed tables as a stream; returns the history written."""
+    """Grow the history from the landed tables as a stream; returns the rows appended.
+
+    The stored history under ``root`` is the read-only base; landed batches
+    after its latest batch are appended to this run's folder.
+    """
     work = run_folder(spark, "stream_history")
-    seed = load_exchange_names(Tables(spark, root).exchange_names)
+    t = Tables(spark, root)
+    seed = load_exchange_names(t.exchange_names)
     landed = {name: table_path(root, name) for name in LANDED}
     return streaming.history_stream(
         spark, landed, f"{work}/rate_history", f"{work}/checkpoint",
-        lambda tables: history_from_landed(tables, seed, cfg),
+        lambda tables: history_from_landed(tables, seed, cfg), base=t.rate_history,
     )
 
 

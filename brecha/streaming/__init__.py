@@ -110,33 +110,47 @@ def snapshot_stream(spark: SparkSession, ticks_path: str, out: str, checkpoint:
 # --- history ------------------------------------------------------------------
 
 def history_stream(spark: SparkSession, landed: dict[str, str], history_path: str, checkpoint: str,
-                   build, available_now: bool = True) -> DataFrame:
+                   build, base: DataFrame | None = None, available_now: bool = True) -> DataFrame:
     """Grow the history as batches land.
 
     ``landed`` maps the landed table names (``official_payloads``,
     ``dollar_payloads``, ``crypto_payloads``, ``price_bars``) to their paths.
     The stream carries only batch times; each micro-batch reads the landed
-    rows of those batches (a semi-join, nothing is collected), calls
-    ``build(tables) -> history rows`` and appends with the high-water-mark
-    rule. A batch is assumed to land whole, in one micro-batch.
+    rows of those batches (a literal time range that reaches the scans, then
+    a semi-join; nothing is collected), calls ``build(tables) -> history
+    rows`` and appends with the high-water-mark rule. ``base`` is an older,
+    read-only part of the history: its latest batch is read once, at start,
+    and batches at or before it are skipped. A batch is assumed to land
+    whole, in one micro-batch. Returns the rows this stream appended.
     """
-    from brecha.sinks import append_history
+    from brecha.sinks import append_history, stored_high_water_mark
 
-    static = {name: spark.read.parquet(path) for name, path in landed.items()}
+    base_mark = stored_high_water_mark(base)
+    schemas = {name: spark.read.parquet(path).schema for name, path in landed.items()}
     times = None
     for name, path in landed.items():
-        s = read_stream(spark, path, static[name].schema).select("processed_at")
+        s = read_stream(spark, path, schemas[name]).select("processed_at")
         times = s if times is None else times.unionByName(s)
+    if base_mark is not None:
+        times = times.filter(F.col("processed_at") > F.lit(base_mark))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.distinct()
-        tables = {name: df.join(arrived, "processed_at", "left_semi") for name, df in static.items()}
+        low, high = arrived.agg(F.min("processed_at"), F.max("processed_at")).first()
+        if low is None:
+            return
+        in_range = F.col("processed_at").between(F.lit(low), F.lit(high))
+        # Listed again for every micro-batch, so files landed since the start are read.
+        tables = {name: spark.read.schema(schemas[name]).parquet(landed[name]).filter(in_range)
+                  .join(arrived, "processed_at", "left_semi") for name in landed}
         append_history(spark, build(tables), history_path)
 
     writer = times.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer
     _run(writer.start())
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    if not path_exists(spark, history_path):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select(*HISTORY_COLUMNS)
 
 
 def snapshot_history_stream(spark: SparkSession, ticks_path: str, out: str, checkpoint: str,

@@ -1,6 +1,7 @@
-"""The history fed from the tick stream: finished slots only, restarts, the stored mark.
+"""Histories grown by streams: from ticks (finished slots only) and from landed payloads.
 
-Every tick, venue and price below is made up for the test.
+Both must respect the stored history's latest batch and add nothing on
+restart. Every tick, venue and price below is made up for the test.
 """
 
 from datetime import datetime, timedelta, timezone
@@ -92,3 +93,35 @@ def test_stream_history_equals_batch_form(spark, scratch):
     finished = ticks.snapshot_quotes(all_ticks).filter(F.col("processed_at") <= F.lit(watermark))
     expected = history_from_slots(finished, seed).filter(F.col("processed_at") > F.lit(datetime(2024, 10, 1, 9, 0)))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_landed_history_stream_grows_on_the_stored_history(spark, small_root, scratch):
+    from brecha.plans.refresh import history_from_landed
+    from brecha.sources.tables import Tables
+
+    t = Tables(spark, small_root)
+    names = ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")
+    times = sorted(r[0] for r in t.crypto_payloads.select("processed_at").distinct().collect())
+    cut, middle = times[len(times) // 3], times[2 * len(times) // 3]
+    base = t.rate_history.filter(F.col("processed_at") <= F.lit(cut))
+    seed = load_exchange_names(t.exchange_names)
+
+    def build(tables):
+        return history_from_landed(tables, seed)
+
+    def land(part, cond):
+        for n in names:
+            getattr(t, n).filter(cond).write.parquet(f"{scratch}/landed/{n}/{part}")
+
+    def run():
+        landed = {n: f"{scratch}/landed/{n}/*" for n in names}
+        return streaming.history_stream(spark, landed, f"{scratch}/history", f"{scratch}/ck", build, base=base)
+
+    land("a", F.col("processed_at") <= F.lit(middle))
+    run()
+    land("b", F.col("processed_at") > F.lit(middle))
+    got = run()
+    all_landed = {n: getattr(t, n) for n in names}
+    expected = build(all_landed).filter(F.col("processed_at") > F.lit(cut))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert run().count() == got.count()
