@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brecha.config import DEFAULT, OFFICIAL_RETAILER, OFFICIAL_WHOLESALE, MonitorConfig
+from brecha.functions.timefx import micros_since_epoch
 from brecha.functions.token import quote_token as token_expr
 from brecha.operators.common import with_group_stats
 from brecha.sources.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS
@@ -99,29 +100,42 @@ def attach_benchmarks_asof(df: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataF
 
     Candidates are rows of the same batch with updated_at at or before the
     row's; the latest wins (ties: greatest value). Rows with null updated_at
-    get null. This needs an ordered frame, so it is a window per batch.
-    """
-    w = (
-        Window.partitionBy("processed_at")
-        .orderBy(F.col("updated_at").asc_nulls_first())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    get null. A row's value depends only on its (batch, updated_at), so:
 
-    def asof(candidate: Column, value: Column) -> Column:
-        cand = F.when(
-            candidate & value.isNotNull() & F.col("updated_at").isNotNull(),
-            F.struct(F.col("updated_at").alias("t"), value.alias("v")),
-        )
-        return F.when(F.col("updated_at").isNotNull(), F.max(cand).over(w)["v"])
-
-    cols = {
-        col: asof(F.col("exchange_rate_name") == F.lit(name), F.col("total_bid_price"))
+    1. candidates are aggregated per (batch, updated_at), combined map-side;
+    2. a running maximum over those distinct times, in hour buckets, with
+       each bucket's carry taken from a per-(batch, hour) summary, so no
+       batch is ordered in one task;
+    3. the result is joined back to the rows on (batch, updated_at).
+    """
+    specs = {
+        col: (F.col("exchange_rate_name") == F.lit(name), F.col("total_bid_price"))
         for col, name in OFFICIAL_BENCHMARKS
     }
-    cols["avg_mep_dollar"] = asof(
-        F.col("exchange_rate_name").startswith("MEP"), F.col("avg_total_bid_price")
+    specs["avg_mep_dollar"] = (F.col("exchange_rate_name").startswith("MEP"), F.col("avg_total_bid_price"))
+    batch = ["__batch", "__batch_null"]
+    keyed = df.drop(*[c for c in specs if c in df.columns]).withColumns({
+        "__batch": F.coalesce(F.col("processed_at"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
+        "__batch_null": F.col("processed_at").isNull(),
+        "__t": micros_since_epoch(F.col("updated_at")),
+    })
+
+    def candidate(cond: Column, value: Column) -> Column:
+        return F.max(F.when(cond & value.isNotNull(), F.struct(F.col("__t").alias("t"), value.alias("v"))))
+
+    at = keyed.filter(F.col("__t").isNotNull()).groupBy(*batch, "__t").agg(
+        *[candidate(c, v).alias(col) for col, (c, v) in specs.items()]
+    ).withColumn("__hour", F.floor(F.col("__t") / F.lit(3_600_000_000)))
+    part = [*batch, "__hour"]
+    so_far = Window.partitionBy(*part).orderBy("__t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = at.select(*part, "__t", *[F.max(col).over(so_far).alias(col) for col in specs])
+    summary = at.groupBy(*part).agg(*[F.max(col).alias(col) for col in specs])
+    before = Window.partitionBy(*batch).orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*part, *[F.max(col).over(before).alias(f"__carry_{col}") for col in specs])
+    asof = within.join(carry, part, "left").select(
+        *batch, "__t", *[F.greatest(col, f"__carry_{col}")["v"].alias(col) for col in specs]
     )
-    return df.withColumns(cols)
+    return keyed.join(asof, [*batch, "__t"], "left").drop(*batch, "__t")
 
 
 def build_history(quotes: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
