@@ -206,12 +206,10 @@ def alerts_stream(spark: SparkSession, history_path: str, outbox: str, state: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new_rows = batch.select(*HISTORY_COLUMNS)
-        carried = None
-        if path_exists(spark, state):
-            versions = spark.read.parquet(state).filter(F.col("version") < batch_id)
-            newest = versions.agg(F.max("version")).first()[0]
-            if newest is not None:
-                carried = versions.filter(F.col("version") == newest).drop("version")
+        # Every micro-batch writes its version, so the one before is batch_id - 1;
+        # reading it by name avoids listing every version ever written.
+        previous = f"{state}/version={batch_id - 1}"
+        carried = spark.read.parquet(previous) if batch_id > 0 and path_exists(spark, previous) else None
         combined = new_rows if carried is None else new_rows.unionByName(carried.select(*HISTORY_COLUMNS))
         out = reports.alert_outbox(combined, cfg)
         if carried is not None:
