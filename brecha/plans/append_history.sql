@@ -1,4 +1,5 @@
 -- Batch times the landed data would add to the stored history: those newer than its latest batch.
+-- A NaN close is recognised by its text form, which also catches NaN bit patterns isnan() misses.
 WITH q AS (
 WITH so AS (WITH r AS (SELECT processed_at, CAST(el ->> 'idVariable' AS BIGINT) AS idVariable, CAST(el ->> 'cdSerie' AS BIGINT) AS cdSerie,
            el ->> 'descripcion' AS descripcion, el ->> 'fecha' AS fecha, CAST(el ->> 'valor' AS DOUBLE) AS valor
@@ -77,7 +78,7 @@ sl AS (WITH w AS (SELECT processed_at, epoch_ns(bar_ts) AS DATETIME,
                  max(CASE WHEN ticker = 'ENRG.BA' THEN c END) AS ENRG_BA, max(CASE WHEN ticker = 'ENRG' THEN c END) AS ENRG,
                  bool_or(ticker = 'TRBO.BA') AS has_anchor,
                  row_number() OVER (PARTITION BY processed_at ORDER BY bool_or(ticker = 'TRBO.BA') DESC, bar_ts DESC) AS rn
-          FROM (SELECT processed_at, ticker, bar_ts, CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS c
+          FROM (SELECT processed_at, ticker, bar_ts, CASE WHEN lower(CAST(adj_close AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE adj_close END AS c
                 FROM price_bars)
           GROUP BY processed_at, bar_ts)
     WHERE has_anchor AND rn = 1)), l AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (v FOR ticker IN (TRBO, PTRX, ENRG)))
