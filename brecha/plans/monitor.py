@@ -175,3 +175,8 @@ def check_recency(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT)
 def stale_quotes(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     return quality.stale_quotes(_history(spark, root), cfg)
 
+
+
+def venue_reliability(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Per crypto venue and month: shares of the month's batches with the venue missing, zero-filled or stale."""
+    return quality.venue_reliability(_history(spark, root), cfg)
