@@ -11,6 +11,8 @@ from brecha.functions.timefx import epoch_seconds_to_local
 from brecha.operators import history as hist
 from brecha.operators import staging
 from brecha.operators.quality import check_unique
+from brecha.plans.refresh import history_from_raw, write_raw_tables
+from brecha.session import run_folder
 from brecha.sources import bars, payloads
 from brecha.sources.seed import load_exchange_names as _load_names
 from brecha.sources.tables import Tables
@@ -122,8 +124,15 @@ def union_quotes(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -
 
 
 def build_history(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """All landed payloads and bars as the 15-column history."""
-    return hist.build_history(union_quotes(spark, root, cfg), cfg)
+    """All landed payloads and bars as the 15-column history.
+
+    The landed JSON is parsed once, into raw tables in this run's folder,
+    and the history is built from those.
+    """
+    t = Tables(spark, root)
+    landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
+    raw = write_raw_tables(spark, landed, run_folder(spark, "build_history"), cfg)
+    return history_from_raw(raw, exchange_names(spark, root), cfg)
 
 
 def duplicate_crypto_names(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,24 @@ def raw_tables(official: DataFrame, dollar: DataFrame, crypto: DataFrame, price_
     }
 
 
+def write_raw_tables(spark: SparkSession, landed: dict[str, DataFrame], work: str,
+                     cfg: MonitorConfig = DEFAULT) -> dict[str, DataFrame]:
+    """Parse the landed tables once into raw tables under ``work``; returns them read back.
+
+    Staging reads each raw table more than once (rows and batch averages),
+    so parsing JSON once and reading Parquet after is the cheaper plan, and
+    a lost executor repeats only the work since the last written table. The
+    five writes are independent jobs, submitted together so they share the
+    cluster instead of queueing.
+    """
+    raw = raw_tables(landed["official_payloads"], landed["dollar_payloads"], landed["crypto_payloads"],
+                     landed["price_bars"], cfg)
+    with ThreadPoolExecutor(max_workers=len(raw)) as pool:
+        for done in [pool.submit(write_table, df, f"{work}/{name}") for name, df in raw.items()]:
+            done.result()
+    return {name: spark.read.parquet(f"{work}/{name}") for name in raw}
+
+
 def history_from_raw(raw: dict[str, DataFrame], seed: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Raw tables -> staged quotes -> the 15-column history."""
     quotes = hist.union_quotes(
@@ -92,7 +111,8 @@ def append_history(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT)
     seed = load_exchange_names(t.exchange_names)
     landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
     landed = landed_after(landed, high_water_mark(spark, path, t.rate_history))
-    return append_to_history(spark, history_from_landed(landed, seed, cfg), path, base=t.rate_history)
+    raw = write_raw_tables(spark, landed, path.rsplit("/", 1)[0], cfg)
+    return append_to_history(spark, history_from_raw(raw, seed, cfg), path, base=t.rate_history)
 
 
 # Spans, in days, searched for each rate's last observation before new batches.
@@ -170,11 +190,7 @@ def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) ->
     seed = load_exchange_names(t.exchange_names)
     landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
     landed = landed_after(landed, stored_high_water_mark(t.rate_history))
-    raw = raw_tables(landed["official_payloads"], landed["dollar_payloads"], landed["crypto_payloads"],
-                     landed["price_bars"], cfg)
-    for name, df in raw.items():
-        write_table(df, f"{work}/{name}")
-    raw = {name: spark.read.parquet(f"{work}/{name}") for name in raw}
+    raw = write_raw_tables(spark, landed, work, cfg)
     write_table(payloads.payload_quarantine(landed["official_payloads"], landed["dollar_payloads"],
                                             landed["crypto_payloads"], cfg), f"{work}/quarantine")
     history_path = f"{work}/rate_history"
