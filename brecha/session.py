@@ -46,14 +46,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
+    """Use the session's checkpoint folder; only when it names none, use ``fallback``.
+
+    ``spark.checkpoint.dir`` cannot change once the session runs, so the
+    fallback goes to the context's checkpoint folder, which
+    ``checkpoint_root`` also reads.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
-    if not spark.sparkContext.getCheckpointDir():
+    if root and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
