@@ -54,7 +54,8 @@ def quarantine(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) ->
 
 def key_drift(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
-    return payloads.payload_key_drift(t.dollar_payloads, t.crypto_payloads, t.exchange_names, cfg)
+    # The validated lookup: it is broadcast, and validation bounds its size.
+    return payloads.payload_key_drift(t.dollar_payloads, t.crypto_payloads, exchange_names(spark, root), cfg)
 
 
 def localized_epochs(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
