@@ -81,6 +81,7 @@ def history_from_slots(slots: DataFrame, seed: DataFrame, cfg: MonitorConfig = D
 
 
 def history_from_landed(tables: dict[str, DataFrame], seed: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Landed payloads and bars -> the 15-column history, as one lazy plan (no writes)."""
     raw = raw_tables(tables["official_payloads"], tables["dollar_payloads"], tables["crypto_payloads"],
                      tables["price_bars"], cfg)
     return history_from_raw(raw, seed, cfg)
