@@ -48,3 +48,22 @@ def test_lookback_spans_find_each_last_observation(spark, odd_root):
     expected = last_observations(earlier).join(names, "exchange_rate_name", "left_semi")
     _same(got, expected)
     assert got.agg(F.min("processed_at")).first()[0] < first - timedelta(hours=1)
+
+
+def test_export_round_trips(spark, odd_root):
+    exported = refresh.export_mart(spark, odd_root)
+    _same(exported, mart.build_mart(Tables(spark, odd_root).rate_history))
+
+
+def test_refresh_report_equals_report_over_extended_history(spark, small_root):
+    from brecha.sources.seed import load_exchange_names
+
+    t = Tables(spark, small_root)
+    landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
+    mark = t.rate_history.agg(F.max("processed_at")).first()[0]
+    new = refresh.history_from_landed(refresh.landed_after(landed, mark), load_exchange_names(t.exchange_names))
+    expected = reports.rate_report(t.rate_history.unionByName(new))
+    got = refresh.refresh_run(spark, small_root)
+    _same(got.drop("processed_at"), expected)
+    newest = t.rate_history.unionByName(new).agg(F.max("processed_at")).first()[0]
+    assert {r.processed_at for r in got.select("processed_at").distinct().collect()} == {newest}
