@@ -111,9 +111,9 @@ def append_history(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT)
     path = f"{run_folder(spark, 'append_history')}/rate_history"
     seed = load_exchange_names(t.exchange_names)
     landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
-    landed = landed_after(landed, high_water_mark(spark, path, t.rate_history))
-    raw = write_raw_tables(spark, landed, path.rsplit("/", 1)[0], cfg)
-    return append_to_history(spark, history_from_raw(raw, seed, cfg), path, base=t.rate_history)
+    mark = high_water_mark(spark, path, t.rate_history)
+    raw = write_raw_tables(spark, landed_after(landed, mark), path.rsplit("/", 1)[0], cfg)
+    return append_to_history(spark, history_from_raw(raw, seed, cfg), path, base=t.rate_history, mark=mark)
 
 
 # Spans, in days, searched for each rate's last observation before new batches.
@@ -190,12 +190,14 @@ def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) ->
     work = run_folder(spark, "refresh_run")
     seed = load_exchange_names(t.exchange_names)
     landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
-    landed = landed_after(landed, stored_high_water_mark(t.rate_history))
+    mark = stored_high_water_mark(t.rate_history)
+    landed = landed_after(landed, mark)
     raw = write_raw_tables(spark, landed, work, cfg)
     write_table(payloads.payload_quarantine(landed["official_payloads"], landed["dollar_payloads"],
                                             landed["crypto_payloads"], cfg), f"{work}/quarantine")
     history_path = f"{work}/rate_history"
-    appended = append_to_history(spark, history_from_raw(raw, seed, cfg), history_path, base=t.rate_history)
+    appended = append_to_history(spark, history_from_raw(raw, seed, cfg), history_path, base=t.rate_history,
+                                 mark=mark)
     history = history_view(spark, history_path, base=t.rate_history)
     # The new batches and each of their rates' previous observation: everything
     # the mart, the report and the alerts of this refresh read, written once.
@@ -203,7 +205,8 @@ def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) ->
     context = spark.read.schema(HISTORY_SCHEMA).parquet(f"{work}/context")
     write_table(mart_for_batches(history, appended, cfg, context).withColumn("processed_date", F.to_date("processed_at")),
                 f"{work}/mart", mode="append", partition_by=["processed_date"])
-    newest = high_water_mark(spark, history_path, t.rate_history)
+    newest = max((m for m in (mark, appended.agg(F.max("processed_at")).first()[0]) if m is not None),
+                 default=None)
     if not context.isEmpty():
         newest_rows = context
     else:

@@ -69,16 +69,24 @@ def high_water_mark(spark: SparkSession, path: str, base: DataFrame | None = Non
     return max(marks) if marks else None
 
 
-def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:
+# Marks an argument the caller did not give (None is a valid mark: an empty history).
+_NOT_GIVEN = object()
+
+
+def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None,
+                   mark=_NOT_GIVEN) -> DataFrame:
     """Append the batches of ``batch`` newer than the history's latest batch to ``path``.
 
     The history is the table at ``path``, plus ``base`` when the older part of
     it lives in a table this job must not write. Existing rows are never
     rewritten or de-duplicated. A missing or empty history loads everything; a
     replayed batch is at or below the high-water mark and adds nothing.
-    Returns the distinct batch times that were appended.
+    ``mark`` is the history's latest batch when the caller has just read it,
+    which saves reading it again. Returns the distinct batch times that were
+    appended.
     """
-    mark = high_water_mark(spark, path, base)
+    if mark is _NOT_GIVEN:
+        mark = high_water_mark(spark, path, base)
     fresh = new_batches(batch.select(*HISTORY_COLUMNS), mark)
     fresh = fresh.withColumn("processed_date", F.to_date("processed_at"))
     write_table(fresh, path, mode="append", partition_by=["processed_date"])
