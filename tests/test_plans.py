@@ -20,6 +20,6 @@ def test_lags_never_order_a_whole_series_in_one_window(spark, small_root):
 
 def test_venue_lookup_is_broadcast(spark, small_root):
     plan = _physical(ingest.stage_crypto(spark, small_root))
-    broadcast = plan.index("BroadcastExchange")
-    assert "BroadcastHashJoin" in plan
-    assert "exchange_name_original" in plan[broadcast:]
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin [lower(index" in line]
+    assert joins and "BuildRight" in joins[0]
+    assert "exchange_name_original" in plan[plan.index(joins[0]):]
