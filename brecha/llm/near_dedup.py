@@ -19,6 +19,7 @@ from brecha.llm.common import by_size, ranked, ranked_id, written
 from brecha.llm.components import connected_components
 
 SHINGLE, BANDS, ROWS = 5, 8, 3
+MAX_BROADCAST_IDS = 1_000_000  # 8 MB of ids; more are joined by a shuffle
 CHAIN = 256  # members of a band that one task links in a row
 
 
@@ -148,7 +149,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     of_class = written(linked.join(classes, "digest").select("doc_id", "class_id", "half_keys"), "near_dedup")
     sets = of_class.where("doc_id = class_id").groupBy("doc_id").agg(F.min("half_keys").alias("half_keys"))
     pairs = written(candidates(sets), "near_dedup")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_dedup")
+    if involved.count() <= MAX_BROADCAST_IDS:  # then no text moves but those to compare
+        involved = F.broadcast(involved)
     texts = written(docs.select("doc_id", "text").where("doc_id IS NOT NULL").join(involved, "doc_id", "left_semi")
                     .dropDuplicates(["doc_id"]), "near_dedup")
     copies = of_class.where("doc_id != class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
