@@ -68,15 +68,19 @@ def repeated_spans(contexts: list[tuple[bytes, bytes]], length: int) -> list[tup
     for side in (0, 1):
         order = deep_shallow_sort([c[side] for c in contexts])
         shared = [common_prefix(contexts[a][side], contexts[b][side]) for a, b in zip(order, order[1:])]
-        sides.append((order, shared))
+        # The most that each place has in common with any other on this side.
+        most = [0] * len(order)
+        for i, left, right in zip(order, [0, *shared], [*shared, 0]):
+            most[i] = max(left, right)
+        sides.append((order, shared, most))
 
     def reach(rank: int, side: int) -> int:
-        order, shared = sides[side]
-        own = contexts[order[rank]]
+        order, shared, _ = sides[side]
+        own, beyond = contexts[order[rank]], sides[1 - side][2][order[rank]]
         low, high = rank - 1, rank
         left = shared[low] if low >= 0 else -1
         right = shared[high] if high < len(shared) else -1
-        while (best := max(left, right)) >= 0 and best + len(own[1 - side]) >= length:
+        while (best := max(left, right)) >= 0 and best + beyond >= length:
             if left >= right:
                 other, low = order[low], low - 1
                 left = min(left, shared[low]) if low >= 0 else -1
