@@ -63,7 +63,7 @@ def serialized_model(pieces: list[bytes]) -> bytes:
 class ByteBpe:
     """Encoder and decoder for one rank file; ``max_words`` bounds the remembered pre-tokens."""
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 200_000):
         self.pieces = read_ranks(path)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialized_model(self.pieces))
         self.split = regex.compile(PATTERN).findall
