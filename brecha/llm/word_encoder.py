@@ -18,10 +18,6 @@ ID = np.dtype("<u4")
 # Latin letters that lower-casing maps one to one, with at most one mark after them: the
 # letters and the mark are encoded apart.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,]?)")
-WORDS = re.compile("[^\x20\x09-\x0d]+")
-# str.split() also splits at these, which the tokenizer takes for ordinary characters or
-# for white space of its own.
-OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 
 
 class WordEncoder:
@@ -31,31 +27,31 @@ class WordEncoder:
     them again.
     """
 
-    def __init__(self, path: str, max_words: int = 200_000):
+    def __init__(self, path: str, max_words: int = 320_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         suffix = self.tokenizer.model.end_of_word_suffix
         for piece, i in self.tokenizer.get_vocab().items():
             self.ends[i] = piece.endswith(suffix)
-        self.words: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {".": self._encode("."), ",": self._encode(","), "": b""}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID).tobytes()
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: list[bytes]) -> None:
         if len(self.parts) + len(new) > 2 * self.max_words:
             self.parts = {k: self.parts[k] for k in ("", ".", ",")}
         plain, unknown = [], set()
         for word in new:
-            if m := PLAIN.fullmatch(word):
+            if m := PLAIN.fullmatch(text := word.decode()):
                 letters = m[1].lower()
                 plain.append((word, letters, m[2]))
                 if letters not in self.parts:
                     unknown.add(letters)
             else:
-                self.words[word] = self._encode(word)
+                self.words[word] = self._encode(text)
         unknown = sorted(unknown)
         for i in range(0, len(unknown), 1000):
             some = unknown[i:i + 1000]
@@ -68,8 +64,8 @@ class WordEncoder:
             self.words[word] = self.parts[letters] + self.parts[mark]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [WORDS.findall(t) if OTHER_SPACE.search(t) else t.split() for t in texts]
-        new: set[str] = set()
+        split = [t.encode().split() for t in texts]  # bytes split at ASCII white space only
+        new: set[bytes] = set()
         for words in split:
             new.update(filterfalse(self.words.__contains__, words))
         if new:
