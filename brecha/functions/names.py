@@ -18,15 +18,12 @@ def map_names(
     A key matches when its lower-cased form equals a raw key of the lookup
     exactly (no trimming). A target of ``null`` or ``none`` (lower case) gives
     null. An unmatched key keeps its value, or becomes null with
-    ``unmatched_to_null``. The lookup is small and validated, so it is broadcast
-    and the join never shuffles ``df``.
+    ``unmatched_to_null``. Spark broadcasts the lookup while it is small.
     """
-    lookup = F.broadcast(
-        seed.select(
-            F.col("exchange_name_original").alias("__key"),
-            F.col("exchange_name_new").alias("__target"),
-            F.lit(True).alias("__matched"),
-        )
+    lookup = seed.select(
+        F.col("exchange_name_original").alias("__key"),
+        F.col("exchange_name_new").alias("__target"),
+        F.lit(True).alias("__matched"),
     )
     joined = df.join(lookup, F.lower(F.col(column)) == F.col("__key"), "left")
     matched = F.coalesce(F.col("__matched"), F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from brecha.config import DEFAULT, SOURCE_CRYPTO, MonitorConfig
 from brecha.functions.numeric import round_half_even_2, round_nearest_2, two_decimals_text
+from brecha.operators.common import join_null_safe
 from brecha.operators.mart import (
     LAGGED_METRICS, batch_arbitrage, benchmark_gaps, change_metrics, lag_metrics, non_official,
 )
@@ -26,8 +27,9 @@ def newest_batch_time(history: DataFrame):
 
 
 def reported_rows(df: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """Non-official rows without the never-reported names (saving and tourist dollars)."""
-    return non_official(df).filter(~F.col("exchange_rate_name").isin(*cfg.unreported_names))
+    """Non-official rows without the never-reported names (saving and tourist dollars); nameless ones stay."""
+    unreported = F.col("exchange_rate_name").isin(*cfg.unreported_names)
+    return non_official(df).filter(~F.coalesce(unreported, F.lit(False)))
 
 
 def latest_batch(history: DataFrame, cfg: MonitorConfig = DEFAULT, newest=None) -> DataFrame:
@@ -64,7 +66,7 @@ def newest_with_changes(history: DataFrame, cfg: MonitorConfig = DEFAULT) -> Dat
             for m in LAGGED_METRICS
         ]
     )
-    joined = current.join(earlier, "exchange_rate_name", "left")
+    joined = join_null_safe(current, earlier, ["exchange_rate_name"])
     return change_metrics(joined, cfg)
 
 
@@ -208,7 +210,7 @@ ALERT_KINDS = (("official_gap", 1), ("mep_gap", 2), ("arbitrage", 3), ("price_ri
 
 def _message(kind: str):
     pct = two_decimals_text("value_pct")
-    name = F.col("exchange_rate_name")
+    name = F.coalesce("exchange_rate_name", F.lit("An unnamed rate"))
     if kind == "official_gap":
         return F.concat(name, F.lit(" trades "), pct, F.lit("% above the official wholesale dollar"))
     if kind == "mep_gap":

@@ -4,7 +4,7 @@ WITH h AS (
               total_bid_price / nullif(avg_mep_dollar, 0) - 1 AS gm
     FROM rate_history WHERE source_reference IS DISTINCT FROM 'BCRA'
 ), reported AS (
-    SELECT * FROM h WHERE exchange_rate_name NOT IN ('Tourist Dollar', 'Saving Dollar')
+    SELECT * FROM h WHERE coalesce(exchange_rate_name NOT IN ('Tourist Dollar', 'Saving Dollar'), true)
 ), b AS (
     SELECT processed_at,
            max(CASE WHEN source_reference = 'Criptoya - Cripto' AND exchange_rate_name IN ('Zorzal', 'Carpincho',

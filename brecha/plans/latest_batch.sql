@@ -3,4 +3,4 @@ SELECT exchange_rate_name, source_reference, total_bid_price, total_ask_price, p
 FROM rate_history
 WHERE processed_at = (SELECT max(processed_at) FROM rate_history)
   AND source_reference IS DISTINCT FROM 'BCRA'
-  AND exchange_rate_name NOT IN ('Tourist Dollar', 'Saving Dollar')
+  AND coalesce(exchange_rate_name NOT IN ('Tourist Dollar', 'Saving Dollar'), true)

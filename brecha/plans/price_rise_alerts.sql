@@ -12,7 +12,7 @@ WITH r AS (
     SELECT r.processed_at, r.exchange_rate_name, r.total_bid_price, l.tb_l,
            r.total_bid_price / nullif(l.tb_l, 0) - 1 AS ch
     FROM r JOIN lagged l USING (exchange_rate_name, processed_at)
-    WHERE r.exchange_rate_name NOT IN ('Tourist Dollar', 'Saving Dollar')
+    WHERE coalesce(r.exchange_rate_name NOT IN ('Tourist Dollar', 'Saving Dollar'), true)
 )
 SELECT processed_at, exchange_rate_name,
        CAST(printf('%.2f', ch * 100) AS DOUBLE) AS rise_pct,

@@ -12,7 +12,7 @@ WITH r AS (
     SELECT r.*, r.total_bid_price / nullif(l.tb_l, 0) - 1 AS change_total_bid_price
     FROM r JOIN lagged l USING (exchange_rate_name, processed_at)
     WHERE r.processed_at = (SELECT max(processed_at) FROM rate_history)
-      AND r.exchange_rate_name NOT IN ('Tourist Dollar', 'Saving Dollar')
+      AND coalesce(r.exchange_rate_name NOT IN ('Tourist Dollar', 'Saving Dollar'), true)
       AND (r.exchange_rate_name IN ('Zorzal', 'Carpincho', 'Hornero', 'Yaguarete', 'Tero', 'Nandu', 'Coati',
                                     'Pampa Coin', 'Vizcacha', 'Tucan Cash', 'Quirquincho')
            OR r.source_reference <> 'Criptoya - Cripto'

@@ -44,7 +44,7 @@ def stream_history(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT)
     landed = {name: table_path(root, name) for name in LANDED}
     return streaming.history_stream(
         spark, landed, f"{work}/rate_history", f"{work}/checkpoint",
-        lambda tables: history_from_landed(tables, seed, cfg), base=t.rate_history,
+        lambda tables: history_from_landed(tables, seed, cfg), base=t.rate_history, complete=True,
     )
 
 

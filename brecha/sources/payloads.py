@@ -36,15 +36,18 @@ def parse_official(landed: DataFrame) -> DataFrame:
 
 def parse_dollar(landed: DataFrame) -> DataFrame:
     """Add ``body`` and ``valid``: the body parses as a JSON object."""
+    # from_json also reads the start of a truncated body; the key listing wants a whole object.
     return landed.withColumn("body", F.from_json("payload", schemas.DOLLAR_BODY)).withColumn(
-        "valid", F.col("body").isNotNull()
+        "valid", _object_keys(F.col("payload")).isNotNull()
     )
 
 
 def parse_crypto(landed: DataFrame) -> DataFrame:
     """Add ``body`` and ``valid``: a JSON object whose every value is an object."""
+    whole = _object_keys(F.col("payload")).isNotNull()
+    objects = F.forall(F.map_values("body"), lambda venue: venue.isNotNull())
     return landed.withColumn("body", F.from_json("payload", schemas.CRYPTO_BODY)).withColumn(
-        "valid", F.col("body").isNotNull()
+        "valid", F.coalesce(whole & objects, F.lit(False))
     )
 
 
@@ -140,8 +143,7 @@ def payload_key_drift(
 ) -> DataFrame:
     """Top-level keys the loaders do not expect, per source, with when they were seen.
 
-    Expected crypto keys are the lookup's raw keys, compared exactly. The lookup
-    is tiny and fixed, so it is joined by broadcast.
+    Expected crypto keys are the lookup's raw keys, compared exactly.
     """
     d = parse_dollar(dollar).filter("valid")
     dollar_keys = d.select("processed_at", F.explode(_object_keys(F.col("payload"))).alias("key_name"))
@@ -152,9 +154,8 @@ def payload_key_drift(
     mep_keys = mep_keys.filter(~F.col("key_name").isin(*cfg.mep_bonds)).withColumn(
         "source", F.lit("mep")
     )
-    c = parse_crypto(crypto).filter("valid")
-    crypto_keys = c.select("processed_at", F.explode(F.map_keys("body")).alias("key_name"))
-    known = F.broadcast(seed.select(F.col("exchange_name_original").alias("key_name")).distinct())
+    crypto_keys = crypto.select("processed_at", F.explode(_object_keys(F.col("payload"))).alias("key_name"))
+    known = seed.select(F.col("exchange_name_original").alias("key_name")).distinct()
     crypto_keys = crypto_keys.join(known, "key_name", "left_anti").withColumn("source", F.lit("crypto"))
     keys = dollar_keys.unionByName(mep_keys).unionByName(crypto_keys)
     return keys.groupBy("source", "key_name").agg(

@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The lookup is broadcast to every task that maps names; refuse one that has
-# grown past this many rows rather than broadcasting an unbounded table.
-MAX_LOOKUP_ROWS = 100_000
-
 
 class InvalidLookupError(ValueError):
     """The lookup breaks its not-null or uniqueness rules."""
 
 
-def validate_exchange_names(seed: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> dict:
+def validate_exchange_names(seed: DataFrame) -> dict:
     """Count rule failures of the lookup in one aggregation pass.
 
-    Returns the counts; raises when any rule fails or the table is too large to broadcast.
+    Returns the counts; raises when any rule fails.
     """
     row = seed.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -32,8 +28,6 @@ def validate_exchange_names(seed: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) ->
     failures = {k: v for k, v in counts.items() if k != "rows" and v}
     if failures:
         raise InvalidLookupError(f"exchange name lookup breaks its rules: {failures}")
-    if counts["rows"] > max_rows:
-        raise InvalidLookupError(f"exchange name lookup has {counts['rows']} rows, more than {max_rows}")
     return counts
 
 

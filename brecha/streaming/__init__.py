@@ -25,6 +25,8 @@ from __future__ import annotations
 
 import os
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,18 +112,20 @@ def snapshot_stream(spark: SparkSession, ticks_path: str, out: str, checkpoint:
 # --- history ------------------------------------------------------------------
 
 def history_stream(spark: SparkSession, landed: dict[str, str], history_path: str, checkpoint: str,
-                   build, base: DataFrame | None = None, available_now: bool = True) -> DataFrame:
-    """Grow the history as batches land.
+                   build, base: DataFrame | None = None, available_now: bool = True,
+                   complete: bool = False, grace: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Grow the history as complete batches land.
 
     ``landed`` maps the landed table names (``official_payloads``,
     ``dollar_payloads``, ``crypto_payloads``, ``price_bars``) to their paths.
-    The stream carries only batch times; each micro-batch reads the landed
-    rows of those batches (a literal time range that reaches the scans, then
-    a semi-join; nothing is collected), calls ``build(tables) -> history
-    rows`` and appends with the high-water-mark rule. ``base`` is an older,
-    read-only part of the history: its latest batch is read once, at start,
-    and batches at or before it are skipped. A batch is assumed to land
-    whole, in one micro-batch. Returns the rows this stream appended.
+    A landed file triggers a micro-batch, which appends every batch that is
+    complete: all four tables hold something as new, or ``grace`` has passed
+    in batch time. It reads the landed rows in a literal time range, which
+    reaches the scans, and calls ``build(tables) -> history rows``. ``base`` is
+    an older, read-only part of the history; batches up to its latest are
+    skipped. ``complete`` says that nothing more will land for the batches
+    seen, so those still open are appended at the end. Returns the rows this
+    stream appended.
     """
     from brecha.sinks import append_history, stored_high_water_mark
 
@@ -134,20 +138,36 @@ def history_stream(spark: SparkSession, landed: dict[str, str], history_path: st
     if base_mark is not None:
         times = times.filter(F.col("processed_at") > F.lit(base_mark))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.distinct()
-        low, high = arrived.agg(F.min("processed_at"), F.max("processed_at")).first()
-        if low is None:
+    def append_complete(everything: bool = False) -> None:
+        # Listed again each time, so files landed since the start are read.
+        tables = {name: spark.read.schema(schemas[name]).parquet(landed[name]) for name in landed}
+        latest = tables["official_payloads"].select(F.lit(None).cast("timestamp_ntz").alias("at")).limit(0)
+        for t in tables.values():
+            latest = latest.union(t.agg(F.max("processed_at").cast("timestamp_ntz")))
+        times = [r[0] for r in latest.collect()]
+        seen = [t for t in times if t is not None]
+        if not seen:
             return
-        in_range = F.col("processed_at").between(F.lit(low), F.lit(high))
-        # Listed again for every micro-batch, so files landed since the start are read.
-        tables = {name: spark.read.schema(schemas[name]).parquet(landed[name]).filter(in_range)
-                  .join(arrived, "processed_at", "left_semi") for name in landed}
-        append_history(spark, build(tables), history_path)
+        until = max(seen) - grace
+        if everything:
+            until = max(seen)
+        elif len(seen) == len(times):
+            until = max(until, min(seen))
+        stored = spark.read.parquet(history_path) if path_exists(spark, history_path) else None
+        mark = stored_high_water_mark(stored) or base_mark
+        in_range = F.col("processed_at") <= F.lit(until)
+        if mark is not None:
+            in_range &= F.col("processed_at") > F.lit(mark)
+        append_history(spark, build({name: t.filter(in_range) for name, t in tables.items()}), history_path)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append_complete()
 
     writer = times.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer
     _run(writer.start())
+    if complete:
+        append_complete(everything=True)
     if not path_exists(spark, history_path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select(*HISTORY_COLUMNS)
@@ -201,21 +221,34 @@ def last_observations(history: DataFrame) -> DataFrame:
 def alerts_stream(spark: SparkSession, history_path: str, outbox: str, state: str, checkpoint: str,
                   cfg: MonitorConfig = DEFAULT, max_files: int | None = None,
                   available_now: bool = True) -> DataFrame:
-    """Emit each arriving history batch's alerts, with lags reaching into earlier micro-batches."""
+    """Emit each arriving history batch's alerts, with lags reaching into earlier micro-batches.
+
+    A batch may arrive in several files, so the newest one is stored until a later one arrives.
+    The result adds its alerts as of now; they enter ``outbox`` once it is complete.
+    """
     stream = read_stream(spark, history_path, spark.read.parquet(history_path).schema, max_files)
 
+    def alerts_after(new_rows: DataFrame, carried: DataFrame | None) -> DataFrame:
+        if carried is None:
+            return reports.alert_outbox(new_rows, cfg)
+        out = reports.alert_outbox(new_rows.unionByName(carried.select(*HISTORY_COLUMNS)), cfg)
+        return out.join(carried.select("processed_at").distinct(), "processed_at", "left_anti")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        new_rows = batch.select(*HISTORY_COLUMNS)
+        # The newest batch may still be arriving, so it waits for a later one.
+        rows = batch.select(*HISTORY_COLUMNS)
+        waiting = f"{state}/open/batch={batch_id - 1}"
+        if batch_id > 0 and path_exists(spark, waiting):
+            rows = rows.unionByName(spark.read.parquet(waiting).select(*HISTORY_COLUMNS))
+        newest = F.lit(rows.agg(F.max("processed_at")).first()[0])
+        rows.filter(F.col("processed_at") == newest).write.mode("overwrite").parquet(f"{state}/open/batch={batch_id}")
+        new_rows = rows.filter(F.col("processed_at") < newest)
         # Every micro-batch writes its version, so the one before is batch_id - 1;
         # reading it by name avoids listing every version ever written.
         previous = f"{state}/version={batch_id - 1}"
         carried = spark.read.parquet(previous) if batch_id > 0 and path_exists(spark, previous) else None
         combined = new_rows if carried is None else new_rows.unionByName(carried.select(*HISTORY_COLUMNS))
-        out = reports.alert_outbox(combined, cfg)
-        if carried is not None:
-            old = carried.select("processed_at").distinct()
-            out = out.join(old, "processed_at", "left_anti")
-        out.write.mode("overwrite").parquet(f"{outbox}/batch={batch_id}")
+        alerts_after(new_rows, carried).write.mode("overwrite").parquet(f"{outbox}/batch={batch_id}")
         last_observations(combined).write.mode("overwrite").parquet(f"{state}/version={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
@@ -223,4 +256,8 @@ def alerts_stream(spark: SparkSession, history_path: str, outbox: str, state: st
     _run(writer.start())
     if not path_exists(spark, outbox):
         return reports.alert_outbox(spark.read.parquet(history_path).filter(F.lit(False)), cfg)
-    return spark.read.parquet(outbox).drop("batch")
+    waiting = spark.read.parquet(f"{state}/open")
+    last = waiting.agg(F.max("batch")).first()[0]
+    newest = waiting.filter(F.col("batch") == F.lit(last)).select(*HISTORY_COLUMNS)
+    return spark.read.parquet(outbox).drop("batch").unionByName(
+        alerts_after(newest, spark.read.parquet(f"{state}/version={last}")))
