@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brecha.llm.common import by_size, ranked, ranked_id, written
@@ -20,7 +20,6 @@ from brecha.llm.components import connected_components
 
 SHINGLE, BANDS, ROWS = 5, 8, 3
 MAX_BROADCAST_IDS = 1_000_000  # 8 MB of ids; more are joined by a shuffle
-CHAIN = 256  # members of a band that one task links in a row
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -87,28 +86,36 @@ def candidates(sets: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of ``sets`` (doc_id, half_keys) to compare, linear in their number.
 
     Each member of a band is paired with the band's most central member, the one whose half
-    keys most documents share, and with its neighbour in a random order that differs from band
-    to band. Documents that are alike share many bands, so members of a small group meet
-    directly and those of a large one through the original they were copied from.
+    keys most documents share. Documents that are alike share many bands, so those of a large
+    group meet the original they were copied from. Two copies can be closer to each other than
+    to the original; they meet in narrow bands of four half keys, which leave out most of the
+    group and pair each member with one drawn at random. A copy whose only partner is one
+    ordinary member of a large group can still miss it.
     """
     halves = sets.select("doc_id", F.posexplode("half_keys").alias("at", "half"))
     common = halves.groupBy("at", "half").count().where("count > 1")
-    central = (halves.join(common, ["at", "half"]).groupBy("doc_id").agg(F.sum("count").alias("central")))
-    sets = sets.join(central, "doc_id")  # who shares no half key has no partner
-    first = F.slice("half_keys", 1, BANDS)
-    second = F.slice("half_keys", BANDS + 1, BANDS)
-    keys = F.flatten(F.transform(first, lambda a, i: F.transform(second, lambda b, j: F.xxhash64(i, j, a, b))))
-    members = sets.select("doc_id", "central", F.explode(keys).alias("band"))
-    bands = (members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max(ranked(F.col("central"), F.col("doc_id"))).alias("rank"))
-             .where("n > 1").select("band", "n", ranked_id(F.col("rank")).alias("hub")))
-    order = F.xxhash64("band", "doc_id")
-    rows = members.join(bands, "band").withColumns({
-        "order": order, "part": F.pmod(order, F.ceil(F.col("n") / CHAIN).cast("long"))})
-    chain = Window.partitionBy("band", "part").orderBy("order")
-    rows = (rows.withColumn("neighbour", F.lag("doc_id").over(chain))
-            .select("doc_id", F.explode(F.array("hub", "neighbour")).alias("other")))
-    return (rows.where("other != doc_id")
-            .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct())
+    central = (halves.join(common, ["at", "half"]).groupBy("doc_id")
+               .agg(F.sum("count").alias("central"), F.expr("bit_or(shiftleft(1, at))").alias("shared")))
+    # A half key that no other document has can form no shared band: leave it out early.
+    sets = sets.join(central, "doc_id").withColumn(
+        "half_keys", F.expr("transform(half_keys, (half, at) -> if(getbit(shared, at) = 1, half, null))"))
+    first, second = F.slice("half_keys", 1, BANDS), F.slice("half_keys", BANDS + 1, BANDS)
+
+    def bands_of(a, i, b, j):
+        c, d = F.get(first, (i + 1) % BANDS), F.get(second, (j + 1) % BANDS)
+        both = a.isNotNull() & b.isNotNull()
+        wide = F.when(both, F.xxhash64(i, j, a, b).bitwiseOR(F.lit(1)))
+        narrow = F.when(both & c.isNotNull() & d.isNotNull(), F.shiftleft(F.xxhash64(i, j, a, b, c, d), 1))
+        return F.array(wide, narrow)  # odd and even numbers
+
+    keys = F.flatten(F.transform(first, lambda a, i: F.flatten(F.transform(second, lambda b, j: bands_of(a, i, b, j)))))
+    members = sets.select("doc_id", "central", F.explode(F.array_compact(keys)).alias("band"))
+    draw = F.pmod(F.xxhash64("band", "doc_id"), F.lit(1 << 31))
+    rank = ranked(F.when(F.col("band") % 2 == 0, draw).otherwise(F.col("central")), F.col("doc_id"))
+    hubs = (members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max(rank).alias("rank"))
+            .where("n > 1").select("band", ranked_id(F.col("rank")).alias("hub")))
+    return (members.join(hubs, "band").where("hub != doc_id")
+            .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct())
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
