@@ -27,7 +27,7 @@ class WordEncoder:
     them again.
     """
 
-    def __init__(self, path: str, max_words: int = 320_000):
+    def __init__(self, path: str, max_words: int = 160_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
