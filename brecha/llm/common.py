@@ -49,7 +49,7 @@ def ranked_id(rank: Column) -> Column:
     return (F.lit(TOP) - rank % F.lit(SPAN)).cast("long")
 
 
-def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of ``column`` at most.
 
     Python objects made from a batch stay bounded; a single longer value comes alone.
