@@ -46,11 +46,33 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _dominated(chosen: list[int], room: int, counts: Counter, sizes: list[int]) -> bool:
+class Stock:
+    """Lengths still to be placed: how often each is left, and those left in ascending order."""
+
+    def __init__(self, lengths: list[int]):
+        self.counts = Counter(lengths)
+        self.sizes = sorted(self.counts)
+
+    def take(self, lengths: list[int]) -> None:
+        for s in lengths:
+            self.counts[s] -= 1
+            if not self.counts[s]:
+                del self.sizes[bisect_left(self.sizes, s)]
+
+    def put(self, lengths: list[int]) -> None:
+        for s in lengths:
+            if not self.counts[s]:
+                insort(self.sizes, s)
+            self.counts[s] += 1
+
+
+def _dominated(chosen: list[int], room: int, stock: Stock) -> bool:
     """Whether an unused length could replace one or two chosen ones and fill the bin better.
 
     Also true when an unused length still fits in ``room``.
     """
+    counts, sizes = stock.counts, stock.sizes
+
     def unused(low: int, high: int) -> bool:
         return any(counts[s] > chosen.count(s) for s in sizes[bisect_left(sizes, low):bisect_right(sizes, high)])
 
@@ -58,23 +80,26 @@ def _dominated(chosen: list[int], room: int, counts: Counter, sizes: list[int])
             or any(unused(s, s + room) for s in {a + b for i, a in enumerate(chosen) for b in chosen[i + 1:]}))
 
 
-def fillings(counts: Counter, room: int, max_waste: int, effort: list[int]) -> Iterator[tuple[int, list[int]]]:
-    """Undominated choices of remaining lengths that leave at most ``max_waste`` of ``room``.
+def fillings(stock: Stock, room: int, max_waste: int, effort: list[int]) -> Iterator[tuple[int, list[int]]]:
+    """Undominated choices of lengths in ``stock`` that leave at most ``max_waste`` of ``room``.
 
     Yields (waste, lengths), larger lengths first. Each step takes one from ``effort[0]``, and
-    the search ends when none is left.
+    the search ends when none is left. ``stock`` may change between two results if it is put
+    back before the next; so thousands of open searches share one stock.
     """
-    sizes = sorted(s for s, n in counts.items() if n > 0)
-    sums = [0]
+    counts, sizes = stock.counts, stock.sizes
+    sums = [0]  # of the smallest lengths, as far as they may not fill the room
     for s in sizes:
+        if sums[-1] >= room:
+            break
         sums.append(sums[-1] + s * counts[s])
 
     def extend(k: int, left: int, chosen: list[int]) -> Iterator[tuple[int, list[int]]]:
         effort[0] -= 1
-        if left <= max_waste and not _dominated(chosen, left, counts, sizes):
+        if left <= max_waste and not _dominated(chosen, left, stock):
             yield left, list(chosen)
         for i in range(min(k, bisect_right(sizes, left)) - 1, -1, -1):
-            if effort[0] <= 0 or left - sums[i + 1] > max_waste:  # all that is left could not fill it
+            if effort[0] <= 0 or (i + 1 < len(sums) and left - sums[i + 1] > max_waste):
                 break
             s = sizes[i]
             for n in range(min(counts[s], left // s), 0, -1):
@@ -91,16 +116,16 @@ def complete_bins(lengths: list[int], capacity: int, incumbent: list[list[int]],
     """
     total, best = sum(lengths), incumbent
     least, budget = -(-total // capacity), [effort]
-    counts, bins, waste = Counter(lengths), [], 0
+    stock, bins, waste = Stock(lengths), [], 0
     branches: list[tuple[int, Iterator]] = []
 
     def slack() -> int:
         return (len(best) - 1) * capacity - total - waste
 
     def branch() -> None:
-        largest = max(s for s, n in counts.items() if n > 0)
-        counts[largest] -= 1
-        branches.append((largest, fillings(counts, capacity - largest, slack(), budget)))
+        largest = stock.sizes[-1]
+        stock.take([largest])
+        branches.append((largest, fillings(stock, capacity - largest, slack(), budget)))
 
     if len(best) > least:
         branch()
@@ -108,20 +133,20 @@ def complete_bins(lengths: list[int], capacity: int, incumbent: list[list[int]],
         largest, options = branches[-1]
         if len(bins) == len(branches):  # back from below: take this branch's last filling out
             undone = bins.pop()
-            counts.update(undone[1:])
+            stock.put(undone[1:])
             waste -= capacity - sum(undone)
         option = next(options, None)
         if option is None:
-            counts[largest] += 1
+            stock.put([largest])
             branches.pop()
         elif option[0] <= slack():
-            counts.subtract(option[1])
+            stock.take(option[1])
             bins.append([largest, *option[1]])
             waste += option[0]
-            if sum(map(sum, bins)) == total:
-                best = [list(b) for b in bins]
-            else:
+            if stock.sizes:
                 branch()
+            else:
+                best = [list(b) for b in bins]
     return best
 
 
