@@ -23,11 +23,12 @@ PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 class WordEncoder:
     """Texts to ids as little-endian unsigned 32-bit integers.
 
-    ``max_words`` bounds the memory for remembered words. On reaching it, only the words of the
-    texts at hand stay, frequent ones among them; forgetting a word only costs encoding it again.
+    ``max_words`` bounds the memory for remembered words (a million take about 250 MB). At the
+    bound, only words of the texts at hand stay, frequent ones among them; forgetting a word only
+    costs encoding it again.
     """
 
-    def __init__(self, path: str, max_words: int = 250_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
