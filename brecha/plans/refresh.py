@@ -12,10 +12,11 @@ from brecha.config import DEFAULT, MonitorConfig
 from brecha.operators import history as hist
 from brecha.operators import mart, reports, staging, ticks
 from brecha.operators.common import join_null_safe
-from brecha.session import run_folder
+from brecha.session import path_exists, run_folder
 from brecha.sinks import append_history as append_to_history
 from brecha.sinks import export_mart as write_export
-from brecha.sinks import high_water_mark, history_view, stored_high_water_mark, write_outbox, write_table
+from brecha.sinks import (high_water_mark, history_view, new_batches, read_if_exists, stored_batches,
+                          stored_high_water_mark, write_outbox, write_table)
 from brecha.sources import bars, payloads
 from brecha.sources.seed import load_exchange_names
 from brecha.sources.schemas import HISTORY_SCHEMA
@@ -175,46 +176,50 @@ def alerts_for_batches(history: DataFrame, batches: DataFrame, cfg: MonitorConfi
     return reports.alert_outbox(context, cfg).join(batches, "processed_at", "left_semi")
 
 
-def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, out: str | None = None) -> DataFrame:
     """One refresh: land payloads and bars, append new batches, extend the mart, write report and outbox.
 
-    Only batches newer than the stored history are landed. Raw tables are
-    written first, so staging reads Parquet rather than re-parsing JSON, and
-    a lost executor only repeats work since the last written table. The new
-    batches and their rates' previous observations are written once and feed
-    the mart, the report and the alerts. The stored history under ``root`` is read only; new
-    batches are appended to this run's folder on top of it. Returns the
-    report rows written, with their batch time.
+    ``out`` is the folder that keeps history, mart, report and outbox from one refresh to the
+    next: each refresh continues where the last one stopped, and queues no message twice. Without
+    it, a fresh folder is used. The stored history under ``root`` is read only; new batches are
+    appended in ``out`` on top of it.
+
+    Raw tables are written first, so staging reads Parquet rather than re-parsing JSON, and a lost
+    executor only repeats work since the last written table. The report is written last. Batches
+    newer than the last report are due, so a refresh that was cut off is finished by the next.
+    Returns the report rows of the newest batch, with their batch time.
     """
     t = Tables(spark, root)
     work = run_folder(spark, "refresh_run")
+    out = (out or work).rstrip("/")
     seed = load_exchange_names(t.exchange_names)
     landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
-    mark = stored_high_water_mark(t.rate_history)
+    history_path = f"{out}/rate_history"
+    mark = high_water_mark(spark, history_path, t.rate_history)
     landed = landed_after(landed, mark)
     raw = write_raw_tables(spark, landed, work, cfg)
     write_table(payloads.payload_quarantine(landed["official_payloads"], landed["dollar_payloads"],
                                             landed["crypto_payloads"], cfg), f"{work}/quarantine")
-    history_path = f"{work}/rate_history"
-    appended = append_to_history(spark, history_from_raw(raw, seed, cfg), history_path, base=t.rate_history,
-                                 mark=mark)
+    append_to_history(spark, history_from_raw(raw, seed, cfg), history_path, base=t.rate_history, mark=mark)
     history = history_view(spark, history_path, base=t.rate_history)
-    # The new batches and each of their rates' previous observation: everything
+    reported = stored_high_water_mark(read_if_exists(spark, f"{out}/report"))
+    due = new_batches(stored_batches(spark, history_path), reported).distinct()
+    # The due batches and each of their rates' previous observation: everything
     # the mart, the report and the alerts of this refresh read, written once.
-    write_table(rows_with_previous(history, appended), f"{work}/context")
+    write_table(rows_with_previous(history, due), f"{work}/context")
     context = spark.read.schema(HISTORY_SCHEMA).parquet(f"{work}/context")
-    write_table(mart_for_batches(history, appended, cfg, context).withColumn("processed_date", F.to_date("processed_at")),
-                f"{work}/mart", mode="append", partition_by=["processed_date"])
-    newest = max((m for m in (mark, appended.agg(F.max("processed_at")).first()[0]) if m is not None),
-                 default=None)
-    if not context.isEmpty():
-        newest_rows = context
-    else:
-        newest_rows = rows_with_previous(history, spark.createDataFrame([(newest,)], "processed_at timestamp_ntz"))
-    report = reports.rate_report(newest_rows, cfg).withColumn("processed_at", F.lit(newest))
-    write_table(report, f"{work}/report", mode="append")
-    write_outbox(spark, alerts_for_batches(history, appended, cfg, context), f"{work}/outbox")
-    return spark.read.parquet(f"{work}/report")
+    mart_rows = mart_for_batches(history, due, cfg, context).withColumn("processed_date", F.to_date("processed_at"))
+    if path_exists(spark, f"{out}/mart"):
+        mart_rows = mart_rows.join(stored_batches(spark, f"{out}/mart").distinct(), "processed_at", "left_anti")
+    write_table(mart_rows, f"{out}/mart", mode="append", partition_by=["processed_date"])
+    write_outbox(spark, alerts_for_batches(history, due, cfg, context), f"{out}/outbox")
+    newest = high_water_mark(spark, history_path, t.rate_history)
+    if reported is None or newest > reported:
+        newest_rows = context if not context.isEmpty() else rows_with_previous(
+            history, spark.createDataFrame([(newest,)], "processed_at timestamp_ntz"))
+        report = reports.rate_report(newest_rows, cfg).withColumn("processed_at", F.lit(newest).cast("timestamp_ntz"))
+        write_table(report, f"{out}/report", mode="append")
+    return spark.read.parquet(f"{out}/report").filter(F.col("processed_at") == F.lit(newest))
 
 
 def export_mart(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, fmt: str = "csv") -> DataFrame:

@@ -25,6 +25,11 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
+def stored_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Batch times of the rows at ``path``; a folder written by an empty append has none."""
+    return spark.read.schema("processed_at timestamp_ntz").parquet(path)
+
+
 def stored_high_water_mark(history: DataFrame | None):
     """``max(processed_at)`` of the stored history, or None for a missing or empty table.
 
@@ -97,14 +102,13 @@ def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataF
 
 def write_outbox(spark: SparkSession, outbox: DataFrame, path: str) -> DataFrame:
     """Append alerts of (batch, kind) pairs not yet in the outbox, so no message is queued twice."""
-    stored = read_if_exists(spark, path)
-    fresh = outbox
-    if stored is not None:
-        sent = stored.select("processed_at", "kind").distinct()
-        fresh = outbox.join(sent, ["processed_at", "kind"], "left_anti")
-    fresh = fresh.withColumn("processed_date", F.to_date("processed_at"))
+    fresh = outbox.withColumn("processed_date", F.to_date("processed_at"))
+    schema = fresh.schema  # given on reading, so an outbox without any message yet reads as empty
+    if path_exists(spark, path):
+        sent = spark.read.schema(schema).parquet(path).select("processed_at", "kind").distinct()
+        fresh = fresh.join(sent, ["processed_at", "kind"], "left_anti").select(schema.names)
     write_table(fresh, path, mode="append", partition_by=["processed_date"])
-    return spark.read.parquet(path).drop("processed_date")
+    return spark.read.schema(schema).parquet(path).drop("processed_date")
 
 
 def export_mart(mart: DataFrame, path: str, fmt: str = "csv") -> None:

@@ -67,3 +67,29 @@ def test_refresh_report_equals_report_over_extended_history(spark, small_root):
     _same(got.drop("processed_at"), expected)
     newest = t.rate_history.unionByName(new).agg(F.max("processed_at")).first()[0]
     assert {r.processed_at for r in got.select("processed_at").distinct().collect()} == {newest}
+
+
+def test_refreshes_continue_in_one_folder(spark, small_root, tmp_path):
+    t = Tables(spark, small_root)
+    mark = t.rate_history.agg(F.max("processed_at")).first()[0]
+    times = sorted(r[0] for r in t.crypto_payloads.select("processed_at").distinct().collect() if r[0] > mark)
+    early = str(tmp_path / "early")
+    for name in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars"):
+        getattr(t, name).filter(F.col("processed_at") <= F.lit(times[len(times) // 2])).write.parquet(
+            f"{early}/{name}.parquet")
+    for name in ("exchange_names", "rate_history"):
+        getattr(t, name).write.parquet(f"{early}/{name}.parquet")
+
+    def stored(out):
+        return {name: spark.read.parquet(f"{out}/{name}") for name in ("rate_history", "mart", "outbox")}
+
+    steps, once = str(tmp_path / "steps"), str(tmp_path / "once")
+    refresh.refresh_run(spark, early, out=steps)
+    before = stored(steps)["rate_history"].count()
+    second = refresh.refresh_run(spark, small_root, out=steps)
+    assert stored(steps)["rate_history"].count() > before > 0
+    third = refresh.refresh_run(spark, small_root, out=steps)  # nothing new has landed
+    _same(third, second)
+    _same(third, refresh.refresh_run(spark, small_root, out=once))
+    for name, rows in stored(once).items():
+        _same(stored(steps)[name], rows)
