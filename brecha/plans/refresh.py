@@ -222,6 +222,16 @@ def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, ou
     return spark.read.parquet(f"{out}/report").filter(F.col("processed_at") == F.lit(newest))
 
 
+def catch_up_refresh(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, out: str | None = None) -> DataFrame:
+    """Refresh the folder ``out`` (see ``refresh_run``) and return the messages of the batches it appended."""
+    base = Tables(spark, root).rate_history
+    out = (out or run_folder(spark, "catch_up_refresh")).rstrip("/")
+    mark = high_water_mark(spark, f"{out}/rate_history", base)
+    refresh_run(spark, root, cfg, out)
+    schema = reports.alert_outbox(base, cfg).schema
+    return new_batches(spark.read.schema(schema).parquet(f"{out}/outbox").select(schema.names), mark)
+
+
 def export_mart(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, fmt: str = "csv") -> DataFrame:
     """Write the mart as CSV files with a header; returns the files read back."""
     m = mart.build_mart(Tables(spark, root).rate_history, cfg)

@@ -93,3 +93,17 @@ def test_refreshes_continue_in_one_folder(spark, small_root, tmp_path):
     _same(third, refresh.refresh_run(spark, small_root, out=once))
     for name, rows in stored(once).items():
         _same(stored(steps)[name], rows)
+
+
+def test_catching_up_queues_the_new_batches_alerts_once(spark, small_root, tmp_path):
+    from brecha.sources.seed import load_exchange_names
+
+    t = Tables(spark, small_root)
+    landed = {n: getattr(t, n) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
+    mark = t.rate_history.agg(F.max("processed_at")).first()[0]
+    new = refresh.history_from_landed(refresh.landed_after(landed, mark), load_exchange_names(t.exchange_names))
+    expected = reports.alert_outbox(t.rate_history.unionByName(new)).filter(F.col("processed_at") > F.lit(mark))
+    got = refresh.catch_up_refresh(spark, small_root, out=str(tmp_path))
+    assert got.count() > 0
+    _same(got, expected)
+    assert refresh.catch_up_refresh(spark, small_root, out=str(tmp_path)).isEmpty()
