@@ -1,10 +1,9 @@
-"""Near-duplicate detection by MinHash with tensored bands, confirmed on full shingle sets.
+"""Near-duplicate detection by MinHash bands, confirmed on full shingle sets.
 
-A band key needs several minhashes, and many bands are needed to miss little. Here each
-document has two small collections of half keys, and every pair (one half from each) is a
-band: ``BANDS`` squared bands cost only 2 * ``BANDS`` * ``ROWS`` minhashes. With 8 half keys of
-3 minhashes in each collection, two documents of similarity 0.85 share a band with
-probability 0.999.
+A band key is a hash of ``ROWS`` minhashes, and documents with an equal key share a band. Two
+documents of similarity 0.8 share at least one of the ``BANDS`` bands with probability 0.99998.
+All members of a band end up compared, unless other links connect them already: first each with
+the band's most central member, then those still apart with the rest of the band.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 from brecha.llm.common import by_size, ranked, ranked_id, written
 from brecha.llm.components import connected_components
 
-SHINGLE, BANDS, ROWS = 5, 8, 3
+SHINGLE, BANDS, ROWS = 5, 16, 3
 MAX_BROADCAST_IDS = 1_000_000  # 8 MB of ids; more are joined by a shuffle
+BLOCK = 1 << 18  # shingles of a band's members that one task holds at once
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -34,7 +34,7 @@ def _numbers(seed: int, n: int) -> np.ndarray:
     return _mix(np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)
 
 
-PLACES, FACTORS = _numbers(1, SHINGLE), _numbers(2, 2 * BANDS * ROWS)
+PLACES, FACTORS = _numbers(1, SHINGLE), _numbers(2, BANDS * ROWS)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -54,18 +54,18 @@ def shingle_hashes(words: list[bytes]) -> np.ndarray:
     return np.unique(_mix(total))
 
 
-def half_keys(shingles: np.ndarray) -> list[int]:
-    """The half keys of both collections, each a hash of ``ROWS`` minhashes."""
+def band_keys(shingles: np.ndarray) -> list[int]:
+    """The band keys, each a hash of ``ROWS`` minhashes."""
     least = np.full(len(FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 4096):
         part = _mix(shingles[at:at + 4096])
         least = np.minimum(least, ((part[None, :] * FACTORS[:, None]) >> np.uint64(8)).min(axis=1))
-    groups = _mix(least).reshape(2 * BANDS, ROWS)
+    groups = _mix(least).reshape(BANDS, ROWS)
     return _mix((groups * PLACES[:ROWS]).sum(axis=1)).view(np.int64).tolist()
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the shingle set, and the half keys."""
+    """doc_id, n_shingles, a 128-bit digest of the shingle set, and the band keys."""
     def sign(batches):
         for batch in by_size(batches, "text"):
             counts, digests, keys = [], [], []
@@ -73,49 +73,26 @@ def signatures(docs: DataFrame) -> DataFrame:
                 found = shingle_hashes(words_of(text))
                 counts.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                keys.append(half_keys(found) if len(found) else None)
+                keys.append(band_keys(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "half_keys"])
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "band_keys"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, half_keys array<long>")
+        sign, "doc_id long, n_shingles long, digest binary, band_keys array<long>")
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of ``sets`` (doc_id, half_keys) to compare, linear in their number.
+def band_members(sets: DataFrame) -> DataFrame:
+    """Members of bands with several: doc_id, n_shingles, at, key and the band's ``hub``.
 
-    Each member of a band is paired with the band's most central member, the one whose half
-    keys most documents share. Documents that are alike share many bands, so those of a large
-    group meet the original they were copied from. Two copies can be closer to each other than
-    to the original; they meet in narrow bands of four half keys, which leave out most of the
-    group and pair each member with one drawn at random. A copy whose only partner is one
-    ordinary member of a large group can still miss it.
+    The hub is the most central member, the one that shares its bands with most documents.
     """
-    halves = sets.select("doc_id", F.posexplode("half_keys").alias("at", "half"))
-    common = halves.groupBy("at", "half").count().where("count > 1")
-    central = (halves.join(common, ["at", "half"]).groupBy("doc_id")
-               .agg(F.sum("count").alias("central"), F.expr("bit_or(shiftleft(1, at))").alias("shared")))
-    # A half key that no other document has can form no shared band: leave it out early.
-    sets = sets.join(central, "doc_id").withColumn(
-        "half_keys", F.expr("transform(half_keys, (half, at) -> if(getbit(shared, at) = 1, half, null))"))
-    first, second = F.slice("half_keys", 1, BANDS), F.slice("half_keys", BANDS + 1, BANDS)
-
-    def bands_of(a, i, b, j):
-        c, d = F.get(first, (i + 1) % BANDS), F.get(second, (j + 1) % BANDS)
-        both = a.isNotNull() & b.isNotNull()
-        wide = F.when(both, F.xxhash64(i, j, a, b).bitwiseOR(F.lit(1)))
-        narrow = F.when(both & c.isNotNull() & d.isNotNull(), F.shiftleft(F.xxhash64(i, j, a, b, c, d), 1))
-        return F.array(wide, narrow)  # odd and even numbers
-
-    keys = F.flatten(F.transform(first, lambda a, i: F.flatten(F.transform(second, lambda b, j: bands_of(a, i, b, j)))))
-    members = sets.select("doc_id", "central", F.explode(F.array_compact(keys)).alias("band"))
-    draw = F.pmod(F.xxhash64("band", "doc_id"), F.lit(1 << 31))
-    rank = ranked(F.when(F.col("band") % 2 == 0, draw).otherwise(F.col("central")), F.col("doc_id"))
-    hubs = (members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max(rank).alias("rank"))
-            .where("n > 1").select("band", ranked_id(F.col("rank")).alias("hub")))
-    return (members.join(hubs, "band").where("hub != doc_id")
-            .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct())
+    keys = sets.select("doc_id", "n_shingles", F.posexplode("band_keys").alias("at", "key"))
+    members = keys.join(keys.groupBy("at", "key").count().where("count > 1"), ["at", "key"])
+    central = members.groupBy("doc_id").agg(F.sum("count").alias("central"))
+    hubs = (members.join(central, "doc_id").groupBy("at", "key")
+            .agg(ranked_id(F.max(ranked(F.col("central"), F.col("doc_id")))).alias("hub")))
+    return members.join(hubs, ["at", "key"]).select("doc_id", "n_shingles", "at", "key", "hub")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -141,6 +118,91 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         compare, "a long, b long")
 
 
+class Block:
+    """Some members of a band, indexed by shingle, to find those that are like a given document."""
+
+    def __init__(self, ids: list[int], components: list[int], sets: list[np.ndarray]):
+        self.ids, self.components = ids, np.array(components, dtype=np.int64)
+        self.sizes = np.array([len(s) for s in sets])
+        every = np.concatenate(sets)
+        order = np.argsort(every, kind="stable")
+        self.shingles, self.owners = every[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.renamed: dict[int, int] = {}  # components that links found here have joined to others
+
+    def _having(self, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Owners of the shingles in the runs that start at ``first``."""
+        skipped = np.repeat(first - np.cumsum(counts) + counts, counts)
+        return self.owners[skipped + np.arange(len(skipped))]
+
+    def links(self, component: int, own: np.ndarray, percent: int) -> list[int]:
+        """A member of each other component that has one similar to ``own``; joins those components."""
+        while component in self.renamed:
+            component = self.renamed[component]
+        first = np.searchsorted(self.shingles, own)
+        counts = np.searchsorted(self.shingles, own, side="right") - first
+        # A similar set has at least percent of ``own``, so it has one of any few more than the rest.
+        few = len(own) + percent * len(own) // -100 + 1
+        rare = np.argsort(counts, kind="stable")[:few]
+        if (self.components[self._having(first[rare], counts[rare])] == component).all():
+            return []
+        both = np.bincount(self._having(first, counts), minlength=len(self.ids))
+        alike = np.flatnonzero((100 * both >= percent * (len(own) + self.sizes - both)) & (self.components != component))
+        joined, at = np.unique(self.components[alike], return_index=True)
+        for other in joined.tolist():
+            self.renamed[other] = component
+        self.components[np.isin(self.components, joined)] = component
+        return [self.ids[i] for i in alike[at]]
+
+
+def links_within_bands(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of a band that lie in different components.
+
+    ``members`` has doc_id, n_shingles, at, key, hub and component. The hub has been compared with all
+    and is left out. Members outside the band's largest component are compared with every other
+    member. Large bands are held in blocks, each by one task, and those members visit every block.
+    """
+    band = ["at", "key"]
+    members = members.where("doc_id != hub")
+    parts = members.groupBy(*band, "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    bands = (parts.groupBy(band).agg(F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"),
+                                     ranked_id(F.max(ranked(F.col("n"), F.col("component")))).alias("largest"))
+             .where("parts > 1").select(*band, "largest", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    members = members.join(bands, band)
+    held = members.select("doc_id", "component", *band, F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
+                          F.lit(False).alias("visits"))
+    visitors = members.where("component != largest").select(
+        "doc_id", "component", *band, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        F.lit(True).alias("visits"))
+    rows = written(held.union(visitors), "near_dedup")
+
+    def hashed(batches):
+        for batch in by_size(batches, "text"):
+            sets = [shingle_hashes(words_of(text)).tobytes() for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    def compare(batches):
+        place, waiting, block = None, [], None
+        for batch in by_size(batches, "shingles"):
+            links = []
+            for at, key, number, visits, doc_id, component, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                if (at, key, number) != place:
+                    place, waiting, block = (at, key, number), [], None
+                own = np.frombuffer(shingles, dtype=np.uint64)
+                if not visits:
+                    waiting.append((doc_id, component, own))
+                elif waiting or block:
+                    if waiting:
+                        block, waiting = Block(*zip(*waiting)), []
+                    links += [(doc_id, other) for other in block.links(component, own, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    sets = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
+        hashed, "doc_id long, shingles binary")
+    place = [*band, "block"]
+    return (rows.join(sets, "doc_id").select(*place, "visits", "doc_id", "component", "shingles").repartition(*place)
+            .sortWithinPartitions(*place, "visits").mapInArrow(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -153,9 +215,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     signed = written(signatures(docs), "near_dedup")
     linked = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = linked.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    of_class = written(linked.join(classes, "digest").select("doc_id", "class_id", "half_keys"), "near_dedup")
-    sets = of_class.where("doc_id = class_id").groupBy("doc_id").agg(F.min("half_keys").alias("half_keys"))
-    pairs = written(candidates(sets), "near_dedup")
+    of_class = written(linked.join(classes, "digest").select("doc_id", "class_id", "n_shingles", "band_keys"), "near_dedup")
+    sets = of_class.where("doc_id = class_id").groupBy("doc_id").agg(
+        F.min("n_shingles").alias("n_shingles"), F.min("band_keys").alias("band_keys"))
+    members = written(band_members(sets), "near_dedup")
+    pairs = written(members.where("doc_id != hub").select(
+        F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct(), "near_dedup")
     involved = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_dedup")
     if involved.count() <= MAX_BROADCAST_IDS:  # then no text moves but those to compare
         involved = F.broadcast(involved)
@@ -163,6 +228,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                     .dropDuplicates(["doc_id"]), "near_dedup")
     copies = of_class.where("doc_id != class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
     reached = connected_components(confirmed(pairs, texts, percent).union(copies))
+    placed = members.join(reached, members.doc_id == reached.node, "left").select(
+        members["*"], F.coalesce("component", "doc_id").alias("component"))
+    reached = connected_components(links_within_bands(placed, texts, percent).union(reached))
     return (signed.join(reached, signed.doc_id == reached.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -74,6 +74,26 @@ def test_near_duplicates(docs, rows):
     assert got == plain.near_components(rows, 85)
 
 
+def test_near_duplicates_within_a_large_family(spark, monkeypatch):
+    """Made-up texts on one template: pairs that are alike, but not alike to the rest of the family."""
+    r = random.Random(5)
+    word = lambda: "".join(r.choices("abcdefgh", k=6))
+    template, rows = [word() for _ in range(200)], []
+    for k in range(0, 600, 2):
+        words = list(template)
+        for at in r.sample(range(200), 3):
+            words[at] = word()
+        rows.append((k, " ".join(words)))
+        for at in r.sample(range(200), 3):
+            words[at] = word()
+        rows.append((k + 1, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = plain.near_components(rows, 85)
+    assert len({top for _, top in expected.values()}) > 200
+    monkeypatch.setattr(near_dedup, "BLOCK", 20_000)  # several blocks a band
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == expected
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for result in (exact_dedup.exact_duplicates(none), line_dedup.drop_shared_lines(none),
