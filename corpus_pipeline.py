@@ -26,8 +26,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
+    """One document of each group of near duplicates, which are alike by 80 percent or more."""
+    dropped = near_dedup.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

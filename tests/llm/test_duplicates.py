@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from brecha.llm import exact_dedup, line_dedup, near_dedup, passage_dedup
 from tests.llm import plain
 
@@ -74,6 +75,16 @@ def test_near_duplicates(docs, rows):
     assert got == plain.near_components(rows, 85)
 
 
+def test_corpus_drops_near_copies_from_80_percent(spark):
+    words = [f"w{k}" for k in range(104)]  # 100 shingles
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:50], "x", *words[51:54], "y", *words[55:]])),
+            (3, " ".join([*words[:30], "x", *words[31:60], "y", *words[61:90], "z", *words[91:]]))]
+    assert {d: top for d, (_, top) in plain.near_components(rows, 80).items()} == {1: 1, 2: 1, 3: 3}
+    assert len({top for _, top in plain.near_components(rows, 85).values()}) == 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_near_duplicates_within_a_large_family(spark, monkeypatch):
     """Made-up texts on one template: pairs that are alike, but not alike to the rest of the family."""
     r = random.Random(5)
