@@ -23,6 +23,7 @@ from brecha.llm.suffix_sort import common_prefix, deep_shallow_sort
 GRAM = 32
 CHUNK = 1 << 20  # windows handled at once; places in a chunk fit in 21 bits
 PLACE = np.uint64((1 << 21) - 1)
+MOST_PLACES = 20_000  # places with one anchor that are sorted together
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -114,6 +115,41 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text")).withColumn("key", F.unhex(F.md5(F.col("text").cast("binary"))))
 
 
+def divided(contexts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Contexts of very common anchors in groups small enough to sort, and spans found on the way.
+
+    A window holds some number of bytes before its anchor. Places that share a window with ``low``
+    to ``high`` such bytes have the last ``low`` before the anchor in common, and the first
+    ``length - high`` from it on. Groups by those bytes are halved in range until they are small, or until
+    the bytes are the whole window, which then is repeated.
+    """
+    def by_bytes(before, after):
+        return F.unhex(F.md5(F.concat(F.encode(F.concat(F.octet_length(before), F.lit(":")), "utf-8"), before, after)))
+
+    contexts = written(contexts.withColumn("gram", by_bytes(F.col("before"), F.col("after"))), "passages")
+    # Equal contexts are repeated as a whole; one of them stands for all from here on.
+    equal = contexts.groupBy("gram").count().where("count > 1").select("gram")
+    spans = contexts.join(equal, "gram").select(
+        "key", (F.col("place") - F.octet_length("before")).alias("start"), (F.col("place") + F.octet_length("after")).alias("end"))
+    todo = contexts.dropDuplicates(["gram"]).withColumns({"low": F.lit(0), "high": F.lit(length - GRAM)})
+    groups = None
+    while True:
+        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+        half = F.explode(F.array(F.struct(F.col("low"), middle.alias("high")),
+                                 F.struct((middle + 1).alias("low"), F.col("high")))).alias("half")
+        todo = (todo.select("key", "place", "before", "after", half).select("key", "place", "before", "after", "half.*")
+                .where((F.octet_length("before") >= F.col("low")) & (F.octet_length("after") >= length - F.col("high")))
+                .withColumn("gram", by_bytes(F.expr("substring(before, 1, low)"), F.expr(f"substring(after, 1, {length} - high)"))))
+        todo = written(todo.join(todo.groupBy("gram").count().where("count > 1"), "gram"), "passages")
+        whole = todo.where("low = high").select(
+            "key", (F.col("place") - F.col("low")).alias("start"), (F.col("place") - F.col("low") + length).alias("end"))
+        small = todo.where(f"low < high AND count <= {MOST_PLACES}").select("gram", "key", "place", "before", "after")
+        spans, groups = spans.union(whole), groups.union(small) if groups else small
+        todo = todo.where(f"low < high AND count > {MOST_PLACES}").drop("gram", "count")
+        if todo.isEmpty():
+            return groups, spans
+
+
 def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """Byte spans to remove by text: ``key`` (MD5 of the text) and ``spans`` [(start, end), ...]."""
     def find(batches):
@@ -129,9 +165,8 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         find, "key binary, gram long, place long, first long, last long"), "passages")
     # Two different places show as two different hashes, which combine before the shuffle.
     place = F.xxhash64("key", "place")
-    grams = found.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("gram")
-    wanted = found.join(grams, "gram").groupBy("key").agg(
-        F.collect_set(F.struct("gram", "place", "first", "last")).alias("anchors"))
+    grams = written(found.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n"))
+                    .where("a != b").select("gram", (F.col("n") > MOST_PLACES).alias("common")), "passages")
 
     def cut(batches):
         last = None  # copies of a text arrive in a row; one speaks for all
@@ -177,10 +212,21 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
             close()
         yield found_spans()
 
-    contexts = _keyed(docs).join(wanted, "key").select("key", "text", "anchors").mapInArrow(
-        cut, "gram long, key binary, place long, before binary, after binary")
-    spans = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        compare, "key binary, start long, end long")
+    def contexts(grams):
+        wanted = found.join(grams, "gram").groupBy("key").agg(
+            F.collect_set(F.struct("gram", "place", "first", "last")).alias("anchors"))
+        return _keyed(docs).join(wanted, "key").select("key", "text", "anchors").mapInArrow(
+            cut, "gram long, key binary, place long, before binary, after binary")
+
+    def compared(contexts):
+        return contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+            compare, "key binary, start long, end long")
+
+    spans = compared(contexts(grams.where("NOT common")))
+    if not grams.where("common").isEmpty():
+        # Copies of a text can give a place several times, but only different places count.
+        groups, more = divided(contexts(grams.where("common")).dropDuplicates(["key", "place"]), length)
+        spans = spans.union(compared(groups)).union(more)
     # A text that several documents have is repeated as a whole.
     copies = (_keyed(docs).select("key", F.octet_length("text").cast("long").alias("end")).groupBy("key")
               .agg(F.max("end").alias("end"), F.count(F.lit(1)).alias("n"))

@@ -70,6 +70,21 @@ def test_repeated_passages(docs, rows):
     assert rest.schema == docs.schema and rest.count() == len(rows)
 
 
+def test_passages_with_common_anchors(docs, rows, monkeypatch):
+    sizes, divided = [], passage_dedup.divided
+
+    def watched(contexts, length):
+        groups, spans = divided(contexts, length)
+        sizes.extend(r["count"] for r in groups.groupBy("gram").count().collect())
+        return groups, spans
+
+    monkeypatch.setattr(passage_dedup, "MOST_PLACES", 4)
+    monkeypatch.setattr(passage_dedup, "divided", watched)
+    got = passage_dedup.drop_repeated_passages(docs, 100).collect()
+    assert sorted((*r[:4], bytes(r.kept)) for r in got) == sorted(plain.without_passages(rows, 100))
+    assert sizes and max(sizes) <= 4
+
+
 def test_near_duplicates(docs, rows):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect()}
     assert got == plain.near_components(rows, 85)
