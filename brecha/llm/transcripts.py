@@ -69,7 +69,8 @@ class RoleModel:
 def fit_roles(labelled: DataFrame) -> RoleModel:
     """Estimate the model from transcripts with known lines.
 
-    ``labelled`` has ``text`` and ``states``, for each line the position in ``STATES``. Counts are
+    ``labelled`` has ``text`` and ``states``, for each line the position in ``STATES``, or null where
+    the speaker is unknown; such lines are left out. Counts are
     summed by Spark; what reaches the driver is one row per state and distinct feature value,
     where rare markers (fewer than five lines) are left out.
     """
@@ -78,7 +79,10 @@ def fit_roles(labelled: DataFrame) -> RoleModel:
             counts: Counter = Counter()
             for text, states in zip(batch.column("text").to_pylist(), batch.column("states").to_pylist()):
                 for k, (line, s) in enumerate(zip((text or "").split("\n"), states or ())):
-                    counts["step", states[k - 1] if k else -1, str(s)] += 1
+                    if s is None:
+                        continue
+                    if (before := states[k - 1] if k else -1) is not None:
+                        counts["step", before, str(s)] += 1
                     for name, value in zip(("0", "1", "2"), observe(line)):
                         counts[name, s, value] += 1
             yield pa.RecordBatch.from_arrays(
