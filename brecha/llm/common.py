@@ -50,12 +50,14 @@ def ranked_id(rank: Column) -> Column:
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``limit`` bytes of ``column`` at most.
+    """Cut record batches so that each holds about ``limit`` bytes (or list items) of ``column`` at most.
 
     Python objects made from a batch stay bounded; a single longer value comes alone.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0).to_pylist()
         start, total = 0, 0
         for i, size in enumerate(sizes):
             if total and total + size > limit:

@@ -1,7 +1,7 @@
 """Corpus jobs ``(spark, root) -> DataFrame`` over the tables under ``root``.
 
-They read ``documents`` (doc_id, text), ``labels`` (doc_id, quality) and ``pages`` (page_id, url,
-html). Vocabulary files come from the folder in the environment variable TOKENIZER_DIR.
+They read ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html)
+and ``embeddings`` (vec_id, embedding). Vocabulary files come from the folder in the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brecha.llm import (byte_bpe, exact_dedup, line_dedup, near_dedup, packing, passage_dedup, quality_rules,
-                        token_store, warc)
+from brecha.llm import (byte_bpe, exact_dedup, line_dedup, near_dedup, packing, passage_dedup, piece_encoder,
+                        quality_rules, token_store, warc, whitening)
 from brecha.llm.common import documents
 from brecha.session import run_folder
 
@@ -73,3 +73,13 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "token_store")
     token_store.write_store(documents(spark, root), path, tokenizer_file("word_bpe_49k.json"))
     return token_store.read_index(spark, path)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding."""
+    return whitening.whitened(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Sentencepiece ids of every document, and what they decode to."""
+    return piece_encoder.round_trip(documents(spark, root), tokenizer_file("piece_bpe_32k.model"))

@@ -1,6 +1,7 @@
 """Tokenization, packing, archives, rules and transcripts: exact round trips and small cases."""
 
 import base64
+import hashlib
 import itertools
 import os
 import random
@@ -10,7 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from brecha.llm import byte_bpe, packing, quality_rules, suffix_sort, token_store, transcripts, warc
+from brecha.llm import byte_bpe, packing, piece_encoder, quality_rules, suffix_sort, token_store, transcripts, warc
 from brecha.llm.word_encoder import WordEncoder
 from tests.llm import plain
 
@@ -108,3 +109,27 @@ def test_transcripts(spark, text, roles):
     made = spark.createDataFrame([(1, text)], "transcript_id long, text string")
     row = transcripts.parse_transcripts(made, model).first()
     assert row.roles == roles and row.rendered.count("<|im_start|>") == len(roles)
+
+
+def test_piece_encoder_equals_the_library():
+    path = f"{folder()}/piece_bpe_32k.model"
+    r = random.Random(6)
+    made = [*ODD, " ", "a ", "  a   b  ", "▁", "a▁▁ b", "<s> x </s><unk><0x41>", "a\x00b\x07", "a" + " " * 70,
+            *("".join(r.choice(" ▁aeé\n🙂.,thn") for _ in range(r.randint(1, 40))) for _ in range(500))]
+    for size in (10, 100_000):  # with and without forgetting words
+        encoder = piece_encoder.PieceEncoder(path, max_chars=size)
+        for part in (made[:30], made, made[20:]):
+            assert [np.frombuffer(x, np.int32).tolist() for x in encoder.encode(part)] == encoder.model.encode(part)
+
+
+def test_piece_round_trip(spark):
+    path = f"{folder()}/piece_bpe_32k.model"
+    model = piece_encoder.PieceEncoder(path).model
+    texts = [None, *ODD, "long " * 300_000, ODD[1]]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, ids string")
+    got = {r.doc_id: r for r in piece_encoder.round_trip(docs, path).collect()}
+    for k, text in enumerate(texts):
+        ids = model.encode(text or "")
+        assert (got[k].n_tokens, got[k].ids_sha256, got[k].decoded_sha256) == (
+            len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), model.decode(ids) if ids else "")))
+    assert piece_encoder.round_trip(docs.limit(0), path).count() == 0
