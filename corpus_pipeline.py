@@ -13,6 +13,8 @@ from brecha.llm import exact_dedup, near_dedup, packing, passage_dedup, quality_
 from brecha.llm.common import documents, written
 from brecha.llm.jobs import tokenizer_file
 
+PASSAGE = 250  # bytes; fifty short words take little more
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the base checks and the learned quality rules accept."""
@@ -32,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without their repeated passages; ``n_chars`` follows the text."""
-    rest = passage_dedup.without_repeated_passages(docs)
+    """Documents without passages of about 50 words that occur twice; ``n_chars`` follows the text."""
+    rest = passage_dedup.without_repeated_passages(docs, PASSAGE)
     return rest.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rest
 
 
