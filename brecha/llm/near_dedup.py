@@ -1,9 +1,11 @@
-"""Near-duplicate detection by MinHash bands, confirmed on full shingle sets.
-
-A band key is a hash of ``ROWS`` minhashes, and documents with an equal key share a band. Two
-documents of similarity 0.8 share at least one of the ``BANDS`` bands with probability 0.99998.
-All members of a band end up compared, unless other links connect them already: first each with
-the band's most central member, then those still apart with the rest of the band.
+"""Near-duplicate detection by MinHash with tensored bands, confirmed on full shingle sets.
+
+A band key needs several minhashes, and many bands are needed to miss little. Here each document has
+two small collections of half keys, and every pair, one half from each, is a band: ``HALVES``
+squared bands cost only 2 * ``HALVES`` * ``ROWS`` minhashes. Two documents of similarity 0.8 share at
+least one band with probability 0.9996, and of similarity 0.85 with 0.99998. All members of a band end
+up compared, unless other links connect them already: first each with the band's most central
+member, then those still apart with the rest of the band.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from brecha.llm.common import by_size, ranked, ranked_id, written
 from brecha.llm.components import connected_components
 
-SHINGLE, BANDS, ROWS = 5, 16, 3
+SHINGLE, HALVES, ROWS = 5, 12, 3
 MAX_BROADCAST_IDS = 1_000_000  # 8 MB of ids; more are joined by a shuffle
 BLOCK = 1 << 18  # shingles of a band's members that one task holds at once
 
@@ -34,7 +36,7 @@ def _numbers(seed: int, n: int) -> np.ndarray:
     return _mix(np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)
 
 
-PLACES, FACTORS = _numbers(1, SHINGLE), _numbers(2, BANDS * ROWS)
+PLACES, FACTORS = _numbers(1, SHINGLE), _numbers(2, 2 * HALVES * ROWS)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -54,18 +56,18 @@ def shingle_hashes(words: list[bytes]) -> np.ndarray:
     return np.unique(_mix(total))
 
 
-def band_keys(shingles: np.ndarray) -> list[int]:
-    """The band keys, each a hash of ``ROWS`` minhashes."""
+def half_keys(shingles: np.ndarray) -> list[int]:
+    """The half keys of both collections, each a hash of ``ROWS`` minhashes."""
     least = np.full(len(FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 4096):
         part = _mix(shingles[at:at + 4096])
         least = np.minimum(least, ((part[None, :] * FACTORS[:, None]) >> np.uint64(8)).min(axis=1))
-    groups = _mix(least).reshape(BANDS, ROWS)
+    groups = _mix(least).reshape(2 * HALVES, ROWS)
     return _mix((groups * PLACES[:ROWS]).sum(axis=1)).view(np.int64).tolist()
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the shingle set, and the band keys."""
+    """doc_id, n_shingles, a 128-bit digest of the shingle set, and the half keys."""
     def sign(batches):
         for batch in by_size(batches, "text"):
             counts, digests, keys = [], [], []
@@ -73,26 +75,36 @@ def signatures(docs: DataFrame) -> DataFrame:
                 found = shingle_hashes(words_of(text))
                 counts.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                keys.append(band_keys(found) if len(found) else None)
+                keys.append(half_keys(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "band_keys"])
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "half_keys"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, band_keys array<long>")
+        sign, "doc_id long, n_shingles long, digest binary, half_keys array<long>")
 
 
 def band_members(sets: DataFrame) -> DataFrame:
-    """Members of bands with several: doc_id, n_shingles, at, key and the band's ``hub``.
+    """Members of bands with several: doc_id, n_shingles, band and the band's ``hub``.
 
     The hub is the most central member, the one that shares its bands with most documents.
     """
-    keys = sets.select("doc_id", "n_shingles", F.posexplode("band_keys").alias("at", "key"))
-    members = keys.join(keys.groupBy("at", "key").count().where("count > 1"), ["at", "key"])
-    central = members.groupBy("doc_id").agg(F.sum("count").alias("central"))
-    hubs = (members.join(central, "doc_id").groupBy("at", "key")
+    halves = sets.select("doc_id", "n_shingles", F.posexplode("half_keys").alias("at", "half"))
+    # A half key that no other document has forms no shared band.
+    common = halves.groupBy("at", "half").count().where("count > 1").select("at", "half")
+    of = lambda own: F.collect_list(F.when(own, F.xxhash64("at", "half")))
+    pairs = halves.join(common, ["at", "half"]).groupBy("doc_id", "n_shingles").agg(
+        of(F.col("at") < HALVES).alias("first"), of(F.col("at") >= HALVES).alias("second"))
+    bands = F.flatten(F.transform("first", lambda a: F.transform("second", lambda b: F.xxhash64(a, b))))
+    members = written(pairs.select("doc_id", "n_shingles", F.explode(bands).alias("band")), "near_dedup")
+    # Bands with the same members say the same; one of them stays.
+    shared = (members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+              .where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")).select("band", "n"))
+    members = members.join(shared, "band")
+    central = members.groupBy("doc_id").agg(F.sum("n").alias("central"))
+    hubs = (members.join(central, "doc_id").groupBy("band")
             .agg(ranked_id(F.max(ranked(F.col("central"), F.col("doc_id")))).alias("hub")))
-    return members.join(hubs, ["at", "key"]).select("doc_id", "n_shingles", "at", "key", "hub")
+    return members.join(hubs, "band").select("doc_id", "n_shingles", "band", "hub")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -157,21 +169,20 @@ class Block:
 def links_within_bands(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between members of a band that lie in different components.
 
-    ``members`` has doc_id, n_shingles, at, key, hub and component. The hub has been compared with all
+    ``members`` has doc_id, n_shingles, band, hub and component. The hub has been compared with all
     and is left out. Members outside the band's largest component are compared with every other
     member. Large bands are held in blocks, each by one task, and those members visit every block.
     """
-    band = ["at", "key"]
     members = members.where("doc_id != hub")
-    parts = members.groupBy(*band, "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
-    bands = (parts.groupBy(band).agg(F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"),
+    parts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    bands = (parts.groupBy("band").agg(F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"),
                                      ranked_id(F.max(ranked(F.col("n"), F.col("component")))).alias("largest"))
-             .where("parts > 1").select(*band, "largest", F.ceil(F.col("size") / BLOCK).alias("blocks")))
-    members = members.join(bands, band)
-    held = members.select("doc_id", "component", *band, F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
+             .where("parts > 1").select("band", "largest", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    members = members.join(bands, "band")
+    held = members.select("doc_id", "component", "band", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
                           F.lit(False).alias("visits"))
     visitors = members.where("component != largest").select(
-        "doc_id", "component", *band, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        "doc_id", "component", "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
         F.lit(True).alias("visits"))
     rows = written(held.union(visitors), "near_dedup")
 
@@ -184,9 +195,9 @@ def links_within_bands(members: DataFrame, texts: DataFrame, percent: int) -> Da
         place, waiting, block = None, [], None
         for batch in by_size(batches, "shingles"):
             links = []
-            for at, key, number, visits, doc_id, component, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                if (at, key, number) != place:
-                    place, waiting, block = (at, key, number), [], None
+            for band, number, visits, doc_id, component, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                if (band, number) != place:
+                    place, waiting, block = (band, number), [], None
                 own = np.frombuffer(shingles, dtype=np.uint64)
                 if not visits:
                     waiting.append((doc_id, component, own))
@@ -198,7 +209,7 @@ def links_within_bands(members: DataFrame, texts: DataFrame, percent: int) -> Da
 
     sets = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
         hashed, "doc_id long, shingles binary")
-    place = [*band, "block"]
+    place = ["band", "block"]
     return (rows.join(sets, "doc_id").select(*place, "visits", "doc_id", "component", "shingles").repartition(*place)
             .sortWithinPartitions(*place, "visits").mapInArrow(compare, "a long, b long"))
 
@@ -215,9 +226,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     signed = written(signatures(docs), "near_dedup")
     linked = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = linked.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    of_class = written(linked.join(classes, "digest").select("doc_id", "class_id", "n_shingles", "band_keys"), "near_dedup")
+    of_class = written(linked.join(classes, "digest").select("doc_id", "class_id", "n_shingles", "half_keys"), "near_dedup")
     sets = of_class.where("doc_id = class_id").groupBy("doc_id").agg(
-        F.min("n_shingles").alias("n_shingles"), F.min("band_keys").alias("band_keys"))
+        F.min("n_shingles").alias("n_shingles"), F.min("half_keys").alias("half_keys"))
     members = written(band_members(sets), "near_dedup")
     pairs = written(members.where("doc_id != hub").select(
         F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct(), "near_dedup")
