@@ -30,7 +30,7 @@ class PieceEncoder:
     hand stay. Forgetting a word only costs segmenting it again.
     """
 
-    def __init__(self, path: str, max_chars: int = 8_000_000):
+    def __init__(self, path: str, max_chars: int = 4_000_000):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         if any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces):
