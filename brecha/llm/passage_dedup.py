@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,11 +179,11 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                 last, data = row["key"], row["text"].encode()
                 for a in row["anchors"]:
                     at = a["place"]
-                    rows.append((a["gram"], last, at, data[a["first"]:at][::-1], data[at:a["last"] + length]))
+                    rows.append((a["gram"], last, at, data[a["first"]:at][::-1], data[at:a["last"] + length], a["common"]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary()))],
-                    ["gram", "key", "place", "before", "after"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary(), pa.bool_()))],
+                    ["gram", "key", "place", "before", "after", "common"])
 
     def compare(batches):
         group, gram, out = {}, None, []
@@ -194,12 +195,20 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                     out.append((key, place - span[0], place + span[1]))
 
         def found_spans():
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in out], t) for k, t in enumerate((pa.binary(), pa.int64(), pa.int64()))],
-                ["key", "start", "end"])
+            return pa.RecordBatch.from_pydict(
+                {n: [r[k] for r in out] for k, n in enumerate(("key", "start", "end"))} | {n: [None] * len(out) for n in left_over},
+                pa.schema([("key", pa.binary()), ("start", pa.int64()), ("end", pa.int64()), *left_over.items()]))
 
+        left_over = {"place": pa.int64(), "before": pa.binary(), "after": pa.binary()}
         for batch in by_size(batches, "after"):
-            for g, key, place, before, after in zip(*(c.to_pylist() for c in batch.columns)):
+            # Places of very common anchors only pass through.
+            rest = batch.filter(batch.column("common"))
+            if rest.num_rows:
+                none = pa.nulls(rest.num_rows, pa.int64())
+                yield pa.RecordBatch.from_arrays([rest.column("key"), none, none, *(rest.column(n) for n in left_over)],
+                                                 ["key", "start", "end", *left_over])
+                batch = batch.filter(pc.invert(batch.column("common")))
+            for g, key, place, before, after in zip(*(c.to_pylist() for c in batch.columns[:5])):
                 if g != gram:
                     if len(group) > 1:
                         close()
@@ -212,21 +221,23 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
             close()
         yield found_spans()
 
-    def contexts(grams):
-        wanted = found.join(grams, "gram").groupBy("key").agg(
-            F.collect_set(F.struct("gram", "place", "first", "last")).alias("anchors"))
-        return _keyed(docs).join(wanted, "key").select("key", "text", "anchors").mapInArrow(
-            cut, "gram long, key binary, place long, before binary, after binary")
-
     def compared(contexts):
-        return contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-            compare, "key binary, start long, end long")
-
-    spans = compared(contexts(grams.where("NOT common")))
+        part = F.when(F.col("common"), F.xxhash64("key", "place"))
+        return (contexts.select("gram", "key", "place", "before", "after", "common").repartition("gram", part)
+                .sortWithinPartitions("gram").mapInArrow(
+                    compare, "key binary, start long, end long, place long, before binary, after binary"))
+
+    wanted = found.join(grams, "gram").groupBy("key").agg(
+        F.collect_set(F.struct("gram", "place", "first", "last", "common")).alias("anchors"))
+    contexts = _keyed(docs).join(wanted, "key").select("key", "text", "anchors").mapInArrow(
+        cut, "gram long, key binary, place long, before binary, after binary, common boolean")
+    first = written(compared(contexts), "passages")
+    spans = first.where("start IS NOT NULL").select("key", "start", "end")
     if not grams.where("common").isEmpty():
         # Copies of a text can give a place several times, but only different places count.
-        groups, more = divided(contexts(grams.where("common")).dropDuplicates(["key", "place"]), length)
-        spans = spans.union(compared(groups)).union(more)
+        groups, more = divided(first.where("place IS NOT NULL").select("key", "place", "before", "after")
+                               .dropDuplicates(["key", "place"]), length)
+        spans = spans.union(compared(groups.withColumn("common", F.lit(False))).select("key", "start", "end")).union(more)
     # A text that several documents have is repeated as a whole.
     copies = (_keyed(docs).select("key", F.octet_length("text").cast("long").alias("end")).groupBy("key")
               .agg(F.max("end").alias("end"), F.count(F.lit(1)).alias("n"))

@@ -100,6 +100,25 @@ def test_corpus_drops_near_copies_from_80_percent(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
 
 
+def test_corpus_loses_short_passages(spark):
+    r = random.Random(8)
+    words = lambda k: " ".join("".join(r.choices("abcdefgh", k=r.randint(2, 6))) for _ in range(k))
+    passage, own = " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(50)), [words(60) for _ in range(4)]
+    assert 250 < len(passage) < 400
+    docs = spark.createDataFrame([(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage}"), (3, own[3])], "doc_id long, text string")
+    got = {row.doc_id: row.text for row in corpus_pipeline.drop_passages(spark, docs, "").collect()}
+    assert got == {1: f"{own[0]} {own[1]}", 2: own[2], 3: own[3]}
+
+
+def test_passages_in_a_text_of_several_chunks(spark):
+    r = random.Random(9)
+    long = "".join(r.choices("abcdefgh ", k=2_500_000))
+    rows = [(1, long), (2, "x" * 500 + long[(1 << 20) - 300:(1 << 20) + 300]), (3, long[2_000_000:2_000_399])]
+    got = {x.doc_id: (x.n_removed, x.n_spans) for x in passage_dedup.drop_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (600, 1), 2: (1100, 1), 3: (0, 0)}
+
+
 def test_near_duplicates_within_a_large_family(spark, monkeypatch):
     """Made-up texts on one template: pairs that are alike, but not alike to the rest of the family."""
     r = random.Random(5)
