@@ -31,8 +31,3 @@ def with_group_stats(df: DataFrame, keys: Sequence[str], stats: dict[str, Column
     """
     grouped = df.groupBy(*keys).agg(*[c.alias(n) for n, c in stats.items()])
     return join_null_safe(df, grouped, keys)
-
-
-def stack_rows(df: DataFrame, names: Sequence[str], value_alias: str, name_alias: str) -> DataFrame:
-    """Turn the columns ``names`` of ``df`` into rows (name, value), nulls kept."""
-    return df.unpivot([], list(names), name_alias, value_alias)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from brecha.config import DEFAULT, OFFICIAL_RETAILER, OFFICIAL_WHOLESALE, MonitorConfig
 from brecha.functions.timefx import micros_since_epoch
 from brecha.functions.token import quote_token as token_expr
-from brecha.operators.common import with_group_stats
+from brecha.operators.common import join_null_safe, with_group_stats
 from brecha.sources.schemas import HISTORY_COLUMNS, QUOTE_COLUMNS
 
 PRICE_COLUMNS = ("bid_price", "total_bid_price", "ask_price", "total_ask_price")
@@ -148,3 +148,80 @@ def build_history(quotes: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
 def history_dedup(history: DataFrame) -> DataFrame:
     """The distinct rows of the history over all 15 columns."""
     return history.select(*HISTORY_COLUMNS).distinct()
+
+
+RATE_KEY = ("processed_at", "source_reference", "exchange_rate_name")
+
+
+def missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows whose batch holds no stored row of the same source and name (null is a name of its own)."""
+    return join_null_safe(rows, stored.select(*RATE_KEY).distinct(), RATE_KEY, "left_anti")
+
+
+def late_quotes(quotes: DataFrame, stored: DataFrame) -> DataFrame:
+    """One zero-filled quote, with its token, for each rate that ``stored`` lacks in its batch.
+
+    Of a rate that landed more than once, the highest quote stays: by total bid, total ask, provider
+    time, bid and ask, then by the other columns.
+    """
+    late = with_quote_token(missing_rows(zero_fill_prices(quotes), stored))
+    first = ["total_bid_price", "total_ask_price", "updated_at", "bid_price", "ask_price"]
+    rest = [c for c in late.columns if c not in (*RATE_KEY, *first)]
+    return late.groupBy(*RATE_KEY).agg(F.max(F.struct(*first, *rest)).alias("quote")).select(*RATE_KEY, "quote.*")
+
+
+def joined_to_batches(late: DataFrame, stored: DataFrame) -> DataFrame:
+    """``late`` quotes as history rows, with the benchmarks of their batch's stored and late rows together."""
+    batches = late.select("processed_at").distinct()
+    around = join_null_safe(stored, batches, ["processed_at"], "left_semi")
+    columns = [c for c in HISTORY_COLUMNS if c in late.columns]
+    together = around.select(*columns, F.lit(False).alias("__late")).unionByName(late.select(*columns, F.lit(True).alias("__late")))
+    return attach_benchmarks(together).filter("__late").select(*HISTORY_COLUMNS)
+
+
+def history_audit(stored: DataFrame, rebuilt: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per batch and source: how many rates two versions of the history hold, lack and price differently.
+
+    Both sides go through one grouped union, which compares null names like any other and needs no
+    full outer join. A name held more than once on a side counts once, with its greatest prices.
+    """
+    def side(df: DataFrame, is_stored: bool) -> DataFrame:
+        return df.select(*RATE_KEY, "total_bid_price", "total_ask_price", F.lit(is_stored).alias("stored"))
+
+    def greatest(column: str, is_stored: bool) -> Column:
+        return F.max(F.when(F.col("stored") == F.lit(is_stored), F.col(column)))
+
+    differs = [F.coalesce(F.abs(greatest(c, True) - greatest(c, False)) > tolerance, F.lit(False))
+               for c in ("total_bid_price", "total_ask_price")]
+    rates = side(stored, True).unionByName(side(rebuilt, False)).groupBy(*RATE_KEY).agg(
+        F.bool_or("stored").alias("is_stored"), F.bool_or(~F.col("stored")).alias("is_rebuilt"), (differs[0] | differs[1]).alias("changed"))
+    return rates.groupBy("processed_at", "source_reference").agg(
+        F.count_if("is_stored").alias("stored_rates"),
+        F.count_if("is_rebuilt").alias("rebuilt_rates"),
+        F.count_if(~F.col("is_stored")).alias("missing_rates"),
+        F.count_if(~F.col("is_rebuilt")).alias("extra_rates"),
+        F.count_if("changed").alias("changed_rates"),
+    )
+
+
+def carried_official_rates(official: DataFrame, times: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """The retail and wholesale rate known at each slot end of ``times`` (processed_at, local wall time).
+
+    ``official`` holds raw official rows. The latest batch at or before the slot end counts, however old it
+    is; within a batch the latest date, then the greatest value. A batch after the slot end is
+    never used. Batches are first reduced to one row per slot, so the running value goes over
+    one row per half hour of the calendar, whatever the volume.
+    """
+    step = F.lit(cfg.slot_minutes * 60 * 1_000_000)
+    end = F.timestamp_add("MICROSECOND", F.ceil(micros_since_epoch(F.col("processed_at")) / step) * step,
+                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    ids = {col: next(i for i, n in cfg.official_indicators if n == name) for col, name in OFFICIAL_BENCHMARKS}
+    known = official.filter(F.col("processed_at").isNotNull() & F.col("valor").isNotNull()).withColumns(
+        {"published": F.struct("processed_at", "fecha", "valor"), "processed_at": end})
+    per_slot = known.groupBy("processed_at").agg(
+        *[F.max(F.when(F.col("idVariable") == i, F.col("published"))).alias(col) for col, i in ids.items()])
+    wanted = times.select("processed_at").distinct().withColumn("wanted", F.lit(True))
+    so_far = Window.orderBy("processed_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = per_slot.join(wanted, "processed_at", "full").select(
+        "processed_at", "wanted", *[F.last(col, ignorenulls=True).over(so_far)["valor"].alias(col) for col in ids])
+    return timeline.filter("wanted").drop("wanted")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brecha.config import DEFAULT, MonitorConfig
+from brecha.config import DEFAULT, OFFICIAL_WHOLESALE, MonitorConfig
 from brecha.operators import history as hist
-from brecha.operators import mart, quality, reports
+from brecha.operators import mart, quality, reports, signals
+from brecha.plans.ingest import official_indicator_series
+from brecha.plans.refresh import rows_with_previous
+from brecha.sinks import stored_high_water_mark, write_table
 from brecha.sources.tables import Tables
 
 
@@ -44,10 +48,6 @@ def attach_benchmarks_asof(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def history_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return hist.history_dedup(_history(spark, root))
-
-
 def source_averages(spark: SparkSession, root: str) -> DataFrame:
     return reports.source_averages(_history(spark, root))
 
@@ -113,7 +113,10 @@ def latest_batch(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -
 
 
 def rate_report(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    return reports.rate_report(_history(spark, root), cfg)
+    """The newest batch's report; reads that batch and each rate's last one before it, not the whole history."""
+    history = _history(spark, root)
+    newest = spark.createDataFrame([(stored_high_water_mark(history),)], "processed_at timestamp_ntz")
+    return reports.rate_report(rows_with_previous(history, newest), cfg)
 
 
 def report_backfill(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
@@ -160,7 +163,10 @@ def gap_quantiles_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.gap_quantiles_daily(_history(spark, root))
 
 
-def check_not_null_history(spark: SparkSession, root: str) -> DataFrame:
+def check_not_null_history(spark: SparkSession, root: str, failures: str | None = None) -> DataFrame:
+    """Rows that break each not-null rule; the rows themselves are added to the table ``failures`` when it is given."""
+    if failures:
+        write_table(quality.not_null_failures(_history(spark, root), quality.HISTORY_NOT_NULL), failures, mode="append")
     return quality.check_not_null(_history(spark, root), quality.HISTORY_NOT_NULL)
 
 
@@ -180,3 +186,22 @@ def stale_quotes(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -
 def venue_reliability(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Per crypto venue and month: shares of the month's batches with the venue missing, zero-filled or stale."""
     return quality.venue_reliability(_history(spark, root), cfg)
+
+
+def gap_daily_ohlc(spark: SparkSession, root: str) -> DataFrame:
+    return signals.gap_daily_ohlc(_history(spark, root))
+
+
+def spread_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return signals.spread_by_hour(_history(spark, root))
+
+
+def alert_threshold_backtest(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    return signals.alert_threshold_backtest(_history(spark, root), cfg)
+
+
+def devaluation_signal(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Each rate's daily gap against the rise of the official wholesale rate over the next 30 days."""
+    wholesale = next(i for i, name in cfg.official_indicators if name == OFFICIAL_WHOLESALE)
+    official = official_indicator_series(spark, root).filter(F.col("idVariable") == wholesale)
+    return signals.devaluation_signal(_history(spark, root), official)

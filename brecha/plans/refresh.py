@@ -15,7 +15,7 @@ from brecha.operators.common import join_null_safe
 from brecha.session import path_exists, run_folder
 from brecha.sinks import append_history as append_to_history
 from brecha.sinks import export_mart as write_export
-from brecha.sinks import (high_water_mark, history_view, new_batches, read_if_exists, stored_batches,
+from brecha.sinks import (append_late, compact_history, current_version, high_water_mark, history_view, new_batches, read_if_exists, stored_batches,
                           stored_high_water_mark, write_outbox, write_table)
 from brecha.sources import bars, payloads
 from brecha.sources.seed import load_exchange_names
@@ -54,31 +54,34 @@ def write_raw_tables(spark: SparkSession, landed: dict[str, DataFrame], work: st
     return {name: spark.read.parquet(f"{work}/{name}") for name in raw}
 
 
-def history_from_raw(raw: dict[str, DataFrame], seed: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """Raw tables -> staged quotes -> the 15-column history."""
-    quotes = hist.union_quotes(
+def quotes_from_raw(raw: dict[str, DataFrame], seed: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Raw tables -> the union of the five staged quote sets."""
+    return hist.union_quotes(
         staging.stage_official(raw["raw_official"], cfg),
         staging.stage_other(raw["raw_other"], cfg),
         staging.stage_crypto(raw["raw_crypto"], seed, cfg),
         staging.stage_mep(raw["raw_mep"], cfg),
         staging.stage_ccl(raw["raw_ccl"], cfg),
     )
-    return hist.build_history(quotes, cfg)
 
 
-def history_from_slots(slots: DataFrame, seed: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+def history_from_raw(raw: dict[str, DataFrame], seed: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Raw tables -> staged quotes -> the 15-column history."""
+    return hist.build_history(quotes_from_raw(raw, seed, cfg), cfg)
+
+
+def history_from_slots(slots: DataFrame, seed: DataFrame, cfg: MonitorConfig = DEFAULT,
+                       official: DataFrame | None = None) -> DataFrame:
     """Sampled tick slots -> staged crypto, other-dollar and MEP quotes -> the 15-column history.
 
-    The tick stream carries no official or share-implied rates, so those
-    benchmark columns are null unless a batch holds the rates themselves.
+    Ticks carry no official rates. With ``official``, raw official rows, each batch gets the rates known
+    at its slot's end (see ``history.carried_official_rates``); without it they are null.
     """
-    raw = ticks.slots_as_raw(slots, cfg)
-    quotes = hist.union_quotes(
-        staging.stage_other(raw["raw_other"], cfg),
-        staging.stage_crypto(raw["raw_crypto"], seed, cfg),
-        staging.stage_mep(raw["raw_mep"], cfg),
-    )
-    return hist.build_history(quotes, cfg)
+    rows = hist.build_history(ticks.slot_quotes(slots, seed, cfg), cfg)
+    if official is None:
+        return rows
+    known = hist.carried_official_rates(official, rows, cfg)
+    return rows.drop("official_retailer_dollar", "official_wholesale_dollar").join(known, "processed_at", "left").select(*rows.columns)
 
 
 def history_from_landed(tables: dict[str, DataFrame], seed: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
@@ -144,18 +147,41 @@ def previous_observations(history: DataFrame, names: DataFrame, before, spans=LO
     return last_observations(earlier)
 
 
-def rows_with_previous(history: DataFrame, batches: DataFrame) -> DataFrame:
+def rows_with_previous(history: DataFrame, batches: DataFrame, last_seen: DataFrame | None = None) -> DataFrame:
     """Rows of ``batches`` plus, per rate in them, the rows of its last batch before the first of them.
 
     That is all the mart needs to compute the lag and changes of those
-    batches, so a refresh extends the mart instead of rebuilding it.
+    batches, so a refresh extends the mart instead of rebuilding it. ``last_seen`` holds every rate's last
+    rows before the first batch, when they are known; then the history is not searched.
     """
     first = batches.agg(F.min("processed_at")).first()[0]
     if first is None:
         return history.filter(F.lit(False))
     new_rows = history.filter(F.col("processed_at") >= F.lit(first)).join(batches, "processed_at", "left_semi")
     names = mart.non_official(new_rows).select("exchange_rate_name").distinct()
-    return new_rows.unionByName(previous_observations(history, names, first))
+    if last_seen is not None:
+        previous = join_null_safe(last_seen.select(*new_rows.columns), names, ["exchange_rate_name"], "left_semi")
+    else:
+        previous = previous_observations(history, names, first)
+    return new_rows.unionByName(previous)
+
+
+def last_seen_path(out: str, mark) -> str:
+    return f"{out}/last_seen/{mark:%Y%m%dT%H%M%S%f}"
+
+
+def stored_last_seen(spark: SparkSession, out: str, mark) -> DataFrame | None:
+    """Each rate's last rows as of batch ``mark``, if the refresh that ended there stored them.
+
+    Rows that were added to older batches since then count too.
+    """
+    if mark is None or not path_exists(spark, f"{last_seen_path(out, mark)}/_SUCCESS"):
+        return None
+    rows = spark.read.schema(HISTORY_SCHEMA).parquet(last_seen_path(out, mark))
+    if path_exists(spark, f"{out}/late_rows"):
+        late = spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/late_rows")
+        rows = last_observations(rows.unionByName(mart.non_official(late)))
+    return rows
 
 
 def mart_for_batches(history: DataFrame, batches: DataFrame, cfg: MonitorConfig = DEFAULT,
@@ -203,10 +229,13 @@ def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, ou
     append_to_history(spark, history_from_raw(raw, seed, cfg), history_path, base=t.rate_history, mark=mark)
     history = history_view(spark, history_path, base=t.rate_history)
     reported = stored_high_water_mark(read_if_exists(spark, f"{out}/report"))
-    due = new_batches(stored_batches(spark, history_path), reported).distinct()
+    # Late rows of older batches may lie there too; only batches after the base are due.
+    done = max((m for m in (reported, stored_high_water_mark(t.rate_history)) if m is not None), default=None)
+    due = new_batches(stored_batches(spark, current_version(spark, history_path)), done).distinct()
     # The due batches and each of their rates' previous observation: everything
     # the mart, the report and the alerts of this refresh read, written once.
-    write_table(rows_with_previous(history, due), f"{work}/context")
+    last_seen = stored_last_seen(spark, out, done)
+    write_table(rows_with_previous(history, due, last_seen), f"{work}/context")
     context = spark.read.schema(HISTORY_SCHEMA).parquet(f"{work}/context")
     mart_rows = mart_for_batches(history, due, cfg, context).withColumn("processed_date", F.to_date("processed_at"))
     if path_exists(spark, f"{out}/mart"):
@@ -218,6 +247,10 @@ def refresh_run(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, ou
         newest_rows = context if not context.isEmpty() else rows_with_previous(
             history, spark.createDataFrame([(newest,)], "processed_at timestamp_ntz"))
         report = reports.rate_report(newest_rows, cfg).withColumn("processed_at", F.lit(newest).cast("timestamp_ntz"))
+        if not path_exists(spark, last_seen_path(out, newest)):
+            # Only the first refresh reads the whole history for this.
+            known = mart.non_official(history if last_seen is None else last_seen.unionByName(context))
+            write_table(last_observations(known), last_seen_path(out, newest), mode="errorifexists")
         write_table(report, f"{out}/report", mode="append")
     return spark.read.parquet(f"{out}/report").filter(F.col("processed_at") == F.lit(newest))
 
@@ -232,6 +265,54 @@ def catch_up_refresh(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAUL
     return new_batches(spark.read.schema(schema).parquet(f"{out}/outbox").select(schema.names), mark)
 
 
+def history_backfill(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, out: str | None = None) -> DataFrame:
+    """Add every quote that landed after its batch was stored; returns the quotes added.
+
+    ``out`` is the folder of ``refresh_run``, whose history grows on top of the stored one; without it, a
+    fresh folder is used. Stored rows stay as they are. A late quote gets the benchmarks of its batch's
+    stored and late rows together. A second run finds nothing to add.
+    """
+    t = Tables(spark, root)
+    work = run_folder(spark, "history_backfill")
+    out = (out or work).rstrip("/")
+    path = f"{out}/rate_history"
+    stored = history_view(spark, path, base=t.rate_history)
+    mark = high_water_mark(spark, path, t.rate_history)
+    upto = F.lit(False) if mark is None else F.col("processed_at") <= F.lit(mark)
+    landed = {n: getattr(t, n).filter(upto) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
+    quotes = quotes_from_raw(write_raw_tables(spark, landed, work, cfg), load_exchange_names(t.exchange_names), cfg)
+    write_table(hist.late_quotes(quotes, stored), f"{work}/late")
+    late = hist.joined_to_batches(spark.read.parquet(f"{work}/late"), stored)
+    write_table(late, f"{work}/added")
+    added = spark.read.schema(HISTORY_SCHEMA).parquet(f"{work}/added")
+    write_table(added, f"{out}/late_rows", mode="append")  # refreshes look here for previous observations
+    append_late(spark, added, path)
+    return added.select("processed_at", "source_reference", "exchange_rate_name", *hist.PRICE_COLUMNS,
+                        "official_retailer_dollar", "official_wholesale_dollar", "avg_mep_dollar", "updated_at")
+
+
+def history_audit(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Per batch and source, where the stored history differs from one rebuilt from the landed data."""
+    t = Tables(spark, root)
+    mark = stored_high_water_mark(t.rate_history)
+    upto = F.lit(False) if mark is None else F.col("processed_at") <= F.lit(mark)
+    landed = {n: getattr(t, n).filter(upto) for n in ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")}
+    raw = write_raw_tables(spark, landed, run_folder(spark, "history_audit"), cfg)
+    rebuilt = hist.zero_fill_prices(quotes_from_raw(raw, load_exchange_names(t.exchange_names), cfg))
+    return hist.history_audit(t.rate_history, rebuilt)
+
+
+def history_dedup(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, out: str | None = None) -> DataFrame:
+    """Rewrite the history with each exact repeated row kept once; returns the new table.
+
+    With ``out``, the history that refreshes keep there is rewritten in place. Without it, the table
+    under ``root``, which is never written, is compacted into a fresh folder.
+    """
+    if out:
+        return compact_history(spark, f"{out.rstrip('/')}/rate_history")
+    return compact_history(spark, f"{run_folder(spark, 'history_dedup')}/rate_history", Tables(spark, root).rate_history)
+
+
 def export_mart(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, fmt: str = "csv") -> DataFrame:
     """Write the mart as CSV files with a header; returns the files read back."""
     m = mart.build_mart(Tables(spark, root).rate_history, cfg)

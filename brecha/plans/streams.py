@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brecha import streaming
 from brecha.config import DEFAULT, MonitorConfig
+from brecha.operators import ticks
 from brecha.plans.refresh import history_from_landed, history_from_slots
 from brecha.session import run_folder
+from brecha.sinks import write_table
+from brecha.sources.payloads import ingest_official
 from brecha.sources.seed import load_exchange_names
 from brecha.sources.tables import Tables, table_path
 
@@ -58,12 +61,31 @@ def stream_snapshot_history(spark: SparkSession, root: str, cfg: MonitorConfig =
     """Grow the history from the tick stream: finished 30-minute slots become batches.
 
     The stored history under ``root`` is the read-only base; slots after its
-    latest batch are appended to this run's folder. Returns the rows appended.
+    latest batch are appended to this run's folder, with the official rates known at their
+    end. Returns the rows appended.
     """
     work = run_folder(spark, "stream_snapshot_history")
     t = Tables(spark, root)
+    # Parsed once; every micro-batch looks its rates up there.
+    write_table(ingest_official(t.official_payloads), f"{work}/official")
     seed = load_exchange_names(t.exchange_names)
     return streaming.snapshot_history_stream(
         spark, table_path(root, "quote_ticks"), work, f"{work}/checkpoint",
-        lambda slots: history_from_slots(slots, seed, cfg), base=t.rate_history, cfg=cfg,
+        lambda slots: history_from_slots(slots, seed, cfg, spark.read.parquet(f"{work}/official")),
+        base=t.rate_history, cfg=cfg, complete=True,
     )
+
+
+def live_official_gaps(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT, out: str | None = None) -> DataFrame:
+    """Sample the tick stream and set each slot beside the official wholesale rate known at its end.
+
+    ``out`` keeps the slots and the stream's progress from one run to the next; without it a fresh folder
+    is used. Rates are looked up for the whole slot table on each run, so a rate that landed late is
+    seen by the slots that it was published before.
+    """
+    work = run_folder(spark, "live_official_gaps")
+    kept = (out or work).rstrip("/")
+    slots = streaming.snapshot_stream(spark, table_path(root, "quote_ticks"), f"{kept}/slots", f"{kept}/checkpoint", cfg)
+    gaps = ticks.official_gaps(slots, ingest_official(Tables(spark, root).official_payloads), cfg)
+    write_table(gaps, f"{work}/gaps")
+    return spark.read.parquet(f"{work}/gaps")

@@ -65,18 +65,28 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/brecha/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by the local file system."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
-__all__ = ["build_session", "checkpoint_root", "ensure_checkpoint_dir", "run_folder", "path_exists",
-           "local_path", "os"]
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the Hadoop file system that holds it."""
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of the folder ``path``; none when it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+__all__ = ["build_session", "checkpoint_root", "child_names", "ensure_checkpoint_dir", "is_file", "path_exists",
+           "run_folder"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brecha.session import path_exists
+from brecha.session import child_names, path_exists
 from brecha.sources.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 
 
@@ -21,6 +21,43 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table ``path`` now: its newest complete version, or ``path`` itself.
+
+    Versions lie beside the table as ``<path>.v<number>``. One counts from the moment its success
+    marker exists, so readers see the old rows or the new ones, and never a mixture.
+    """
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    numbers = sorted((int(n[len(name) + 2:]) for n in child_names(spark, folder)
+                      if n.startswith(f"{name}.v") and n[len(name) + 2:].isdigit()), reverse=True)
+    return next((v for v in (f"{path}.v{n}" for n in numbers) if path_exists(spark, f"{v}/_SUCCESS")), path)
+
+
+def replace_table(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Put ``rows``, which may come from the table itself, in place of the table ``path``.
+
+    They are written beside it and take its place once they are complete. A job that is cut off leaves
+    the old rows in force, and its unfinished folder is never read. Old versions stay for readers
+    that still use them. One job at a time may write the table.
+    """
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    taken = [n[len(name) + 2:] for n in child_names(spark, folder) if n.startswith(f"{name}.v")]
+    version = f"{path}.v{max((int(n) for n in taken if n.isdigit()), default=0) + 1}"
+    write_table(rows, version, mode="errorifexists", partition_by=partition_by)
+    return version
+
+
+def compact_history(spark: SparkSession, path: str, history: DataFrame | None = None) -> DataFrame:
+    """Keep each repeated row of the history at ``path`` once, in place; later appends go to the compact table.
+
+    ``history`` gives the rows for a table that does not exist yet.
+    """
+    rows = history_view(spark, path) if history is None else history
+    once = rows.select(*HISTORY_COLUMNS).distinct().withColumn("processed_date", F.to_date("processed_at"))
+    replace_table(spark, once, path, ["processed_date"])
+    return history_view(spark, path)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
@@ -56,6 +93,7 @@ def new_batches(candidates: DataFrame, high_water_mark) -> DataFrame:
 
 def history_view(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame | None:
     """The history as stored at ``path``, on top of a read-only ``base`` table when one is given."""
+    path = current_version(spark, path)
     # An explicit schema, so a folder written by an empty append reads as empty.
     stored = spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS) \
         if path_exists(spark, path) else None
@@ -67,6 +105,7 @@ def history_view(spark: SparkSession, path: str, base: DataFrame | None = None)
 
 def high_water_mark(spark: SparkSession, path: str, base: DataFrame | None = None):
     """The latest batch of the history at ``path`` on top of ``base`` (None when both are empty)."""
+    path = current_version(spark, path)
     marks = [stored_high_water_mark(base)]
     if path_exists(spark, path):
         marks.append(stored_high_water_mark(spark.read.schema(HISTORY_SCHEMA).parquet(path)))
@@ -92,6 +131,7 @@ def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataF
     """
     if mark is _NOT_GIVEN:
         mark = high_water_mark(spark, path, base)
+    path = current_version(spark, path)
     fresh = new_batches(batch.select(*HISTORY_COLUMNS), mark)
     fresh = fresh.withColumn("processed_date", F.to_date("processed_at"))
     write_table(fresh, path, mode="append", partition_by=["processed_date"])
@@ -100,6 +140,12 @@ def append_history(spark: SparkSession, batch: DataFrame, path: str, base: DataF
     return new_batches(appended, mark).distinct()
 
 
+def append_late(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Add rows of batches that the history at ``path`` holds already; the caller has left out stored ones."""
+    dated = rows.select(*HISTORY_COLUMNS).withColumn("processed_date", F.to_date("processed_at"))
+    write_table(dated, current_version(spark, path), mode="append", partition_by=["processed_date"])
+
+
 def write_outbox(spark: SparkSession, outbox: DataFrame, path: str) -> DataFrame:
     """Append alerts of (batch, kind) pairs not yet in the outbox, so no message is queued twice."""
     fresh = outbox.withColumn("processed_date", F.to_date("processed_at"))

@@ -31,9 +31,6 @@ DOLLAR_BODY = _struct(
 CRYPTO_QUOTE = _struct(("ask", D), ("totalAsk", D), ("bid", D), ("totalBid", D), ("time", D))
 CRYPTO_BODY = T.MapType(S, CRYPTO_QUOTE)
 
-# Any JSON object: values are kept as raw JSON text.
-ANY_OBJECT = T.MapType(S, S)
-
 HISTORY_COLUMNS = (
     "exchange_rate_token", "exchange_rate_name", "indicator_description", "source_reference",
     "bid_price", "total_bid_price", "ask_price", "total_ask_price",

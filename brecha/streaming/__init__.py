@@ -11,7 +11,8 @@ resumes without loss or repeats:
   table view keeps each slot's latest version.
 * ``history_stream`` - new batch times from the landed tables drive
   ``build_history`` in ``foreachBatch``; appends follow the high-water-mark
-  rule, so a replayed micro-batch adds nothing.
+  rule, and rows that land after their batch was appended are added once, so
+  nothing is lost and a replayed micro-batch adds nothing.
 * ``snapshot_history_stream`` - slots in append mode, so only finished slots
   (the watermark has passed their end) come out, each exactly once; every
   micro-batch of finished slots is stored, conformed and appended to the
@@ -23,8 +24,6 @@ resumes without loss or repeats:
 
 from __future__ import annotations
 
-import os
-
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,18 +32,19 @@ from pyspark.sql import functions as F
 from brecha.config import DEFAULT, MonitorConfig
 from brecha.operators import reports, ticks
 from brecha.operators.common import with_group_stats
+from brecha.operators.history import missing_rows
 from brecha.sources.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, TICK_SCHEMA
-from brecha.session import path_exists
+from brecha.session import is_file, path_exists
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch.
 
     A landing folder is watched as is. A single Parquet file is addressed by a
     one-file glob, because a file source needs a folder or a pattern.
     """
     p = path.rstrip("/")
-    if os.path.isfile(p):
+    if is_file(spark, p):
         return f"{p[:-1]}[{p[-1]}]"
     return p
 
@@ -53,7 +53,7 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def _run(query) -> None:
@@ -121,13 +121,18 @@ def history_stream(spark: SparkSession, landed: dict[str, str], history_path: st
     A landed file triggers a micro-batch, which appends every batch that is
     complete: all four tables hold something as new, or ``grace`` has passed
     in batch time. It reads the landed rows in a literal time range, which
-    reaches the scans, and calls ``build(tables) -> history rows``. ``base`` is
+    reaches the scans, and calls ``build(tables) -> history rows``.
+
+    Rows that land after their batch was appended are added by the micro-batch that brings them: those
+    of batches it names again, if the history holds no row of their source and name. Stored rows never
+    change, so late rows carry the averages and benchmarks of the whole batch as landed by then,
+    and earlier rows keep theirs. ``base`` is
     an older, read-only part of the history; batches up to its latest are
     skipped. ``complete`` says that nothing more will land for the batches
     seen, so those still open are appended at the end. Returns the rows this
     stream appended.
     """
-    from brecha.sinks import append_history, stored_high_water_mark
+    from brecha.sinks import append_history, append_late, history_view, stored_high_water_mark
 
     base_mark = stored_high_water_mark(base)
     schemas = {name: spark.read.parquet(path).schema for name, path in landed.items()}
@@ -138,9 +143,12 @@ def history_stream(spark: SparkSession, landed: dict[str, str], history_path: st
     if base_mark is not None:
         times = times.filter(F.col("processed_at") > F.lit(base_mark))
 
-    def append_complete(everything: bool = False) -> None:
+    def landed_now() -> dict[str, DataFrame]:
         # Listed again each time, so files landed since the start are read.
-        tables = {name: spark.read.schema(schemas[name]).parquet(landed[name]) for name in landed}
+        return {name: spark.read.schema(schemas[name]).parquet(landed[name]) for name in landed}
+
+    def append_complete(everything: bool = False) -> None:
+        tables = landed_now()
         latest = tables["official_payloads"].select(F.lit(None).cast("timestamp_ntz").alias("at")).limit(0)
         for t in tables.values():
             latest = latest.union(t.agg(F.max("processed_at").cast("timestamp_ntz")))
@@ -160,8 +168,19 @@ def history_stream(spark: SparkSession, landed: dict[str, str], history_path: st
             in_range &= F.col("processed_at") > F.lit(mark)
         append_history(spark, build({name: t.filter(in_range) for name, t in tables.items()}), history_path)
 
+    def add_late(batch_times: DataFrame) -> None:
+        first, last = batch_times.agg(F.min("processed_at"), F.max("processed_at")).first()
+        if first is None:
+            return
+        within = F.col("processed_at").between(F.lit(first), F.lit(last))
+        tables = {name: t.filter(within).join(batch_times, "processed_at", "left_semi") for name, t in landed_now().items()}
+        append_late(spark, missing_rows(build(tables), history_view(spark, history_path)), history_path)
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        mark = stored_high_water_mark(history_view(spark, history_path))
         append_complete()
+        if mark is not None:
+            add_late(batch.filter(F.col("processed_at") <= F.lit(mark)).distinct())
 
     writer = times.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -175,7 +194,8 @@ def history_stream(spark: SparkSession, landed: dict[str, str], history_path: st
 
 def snapshot_history_stream(spark: SparkSession, ticks_path: str, out: str, checkpoint: str,
                             build, base: DataFrame | None = None, cfg: MonitorConfig = DEFAULT,
-                            max_files: int | None = None, available_now: bool = True) -> DataFrame:
+                            max_files: int | None = None, available_now: bool = True,
+                            complete: bool = False) -> DataFrame:
     """Feed the history at ``{out}/rate_history`` from the tick stream, one finished slot at a time.
 
     Each micro-batch's finished slots are first written to
@@ -184,10 +204,11 @@ def snapshot_history_stream(spark: SparkSession, ticks_path: str, out: str, chec
     per micro-batch and the history is built from a stored table. ``base`` is
     an older, read-only part of the history: its latest batch is read once,
     at start, and slots at or before it are not appended. A replayed
-    micro-batch is at or below the stored mark and adds nothing. Returns the
+    micro-batch is at or below the stored mark and adds nothing. ``complete`` says that no more
+    ticks will arrive, so the slots still open are appended at the end. Returns the
     rows this stream appended.
     """
-    from brecha.sinks import append_history, stored_high_water_mark
+    from brecha.sinks import append_history, stored_high_water_mark, write_table
 
     history_path = f"{out}/rate_history"
     base_mark = stored_high_water_mark(base)
@@ -205,6 +226,13 @@ def snapshot_history_stream(spark: SparkSession, ticks_path: str, out: str, chec
     writer = slots.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer
     _run(writer.start())
+    if complete:
+        finished = spark.read.parquet(f"{out}/slots").agg(F.max("processed_at")).first()[0] if path_exists(spark, f"{out}/slots") else None
+        rest = spark.read.schema(TICK_SCHEMA).parquet(ticks_path)
+        if finished is not None:
+            rest = rest.filter(F.col("quoted_at") >= F.lit(finished))
+        write_table(ticks.snapshot_quotes(rest, cfg), f"{out}/open_slots")
+        append_history(spark, build(spark.read.parquet(f"{out}/open_slots")), history_path, base=base)
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select(*HISTORY_COLUMNS) \
         if path_exists(spark, history_path) \
         else spark.createDataFrame([], HISTORY_SCHEMA)

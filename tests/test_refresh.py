@@ -107,3 +107,68 @@ def test_catching_up_queues_the_new_batches_alerts_once(spark, small_root, tmp_p
     assert got.count() > 0
     _same(got, expected)
     assert refresh.catch_up_refresh(spark, small_root, out=str(tmp_path)).isEmpty()
+
+
+def test_known_last_observations_replace_the_search(spark, small_root, scratch, monkeypatch):
+    """Two refreshes of one folder: the second, with new names, reads the stored last rows only."""
+    tables = ("exchange_names", "official_payloads", "dollar_payloads", "crypto_payloads", "price_bars", "rate_history")
+    t = Tables(spark, small_root)
+    times = sorted(r[0] for r in t.crypto_payloads.select("processed_at").distinct().collect())
+    roots = {"first": times[-6], "both": times[-1]}
+    for name, last in roots.items():
+        for table in tables:
+            df = getattr(t, table)
+            until = times[-8] if table == "rate_history" else last
+            kept = df.filter(F.col("processed_at") <= F.lit(until)) if "processed_at" in df.columns else df
+            kept.write.parquet(f"{scratch}/{name}/{table}.parquet")
+    refresh.refresh_run(spark, f"{scratch}/first", out=f"{scratch}/out")
+
+    def searched(*args, **kwargs):
+        raise AssertionError("the history was searched")
+
+    monkeypatch.setattr(refresh, "previous_observations", searched)
+    refresh.refresh_run(spark, f"{scratch}/both", out=f"{scratch}/out")
+    monkeypatch.undo()
+    refresh.refresh_run(spark, f"{scratch}/both", out=f"{scratch}/once")
+    for table in ("mart", "outbox"):
+        _same(spark.read.parquet(f"{scratch}/out/{table}"), spark.read.parquet(f"{scratch}/once/{table}"))
+
+
+def test_backfill_adds_late_quotes_once_and_matches_the_audit(spark, small_root, scratch):
+    key = ["processed_at", "source_reference"]
+    added = refresh.history_backfill(spark, small_root, out=scratch)
+    missing = refresh.history_audit(spark, small_root).filter("missing_rates > 0").select(*key, "missing_rates")
+    _same(added.groupBy(*key).count(), missing.withColumnRenamed("missing_rates", "count"))
+    assert added.count() > 0 and refresh.history_backfill(spark, small_root, out=scratch).count() == 0
+    # Old batches that gained rows are not reported again.
+    report = refresh.refresh_run(spark, small_root, out=scratch)
+    _same(report, refresh.refresh_run(spark, small_root))
+
+
+def test_audit_of_a_history_just_built_shows_no_difference(spark, odd_root):
+    from brecha.operators import history as hist
+    from brecha.plans import ingest
+
+    built = ingest.build_history(spark, odd_root)
+    audit = hist.history_audit(built, hist.zero_fill_prices(ingest.union_quotes(spark, odd_root)))
+    assert audit.count() > 0 and audit.filter("missing_rates + extra_rates + changed_rates > 0").count() == 0
+
+
+def test_history_is_compacted_in_place(spark, odd_root, scratch):
+    from brecha import sinks
+
+    history, path = Tables(spark, odd_root).rate_history, f"{scratch}/rate_history"
+    last = history.agg(F.max("processed_at")).first()[0]
+    sinks.append_history(spark, history.filter(F.col("processed_at") < F.lit(last)), path)
+    # A rewrite that was cut off has no success marker, so the old rows stay in force.
+    history.limit(1).write.parquet(f"{path}.v1")
+    import os
+    os.rename(f"{path}.v1/_SUCCESS", f"{path}.v1/unfinished")
+    before = sinks.history_view(spark, path)
+    assert before.count() == history.filter(F.col("processed_at") < F.lit(last)).count()
+    after = sinks.compact_history(spark, path)
+    assert after.count() == before.distinct().count() < before.count()
+    sinks.append_history(spark, history, path)  # goes to the compact table
+    grown = sinks.history_view(spark, path)
+    _same(grown.filter(F.col("processed_at") < F.lit(last)), after)
+    assert grown.filter(F.col("processed_at") == F.lit(last)).count() > 0

@@ -125,3 +125,60 @@ def test_landed_history_stream_grows_on_the_stored_history(spark, small_root, sc
     expected = build(all_landed).filter(F.col("processed_at") > F.lit(cut))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert run().count() == got.count()
+
+
+def test_rows_that_land_late_are_added_once(spark, small_root, scratch):
+    """One crypto body lands after later ones, and all crypto of other batches one trigger late."""
+    from brecha.plans.refresh import history_from_landed
+    from brecha.sources.tables import Tables
+
+    t = Tables(spark, small_root)
+    names = ("official_payloads", "dollar_payloads", "crypto_payloads", "price_bars")
+    at = F.col("processed_at")
+    times = sorted(r[0] for r in t.crypto_payloads.select(at).distinct().collect())
+    late_body, late_crypto, rest = times[2], times[5:8], times[8]
+    seed = load_exchange_names(t.exchange_names)
+    build = lambda tables: history_from_landed(tables, seed)
+
+    def land(part, names, cond):
+        for n in names:
+            getattr(t, n).filter(cond & (at <= F.lit(times[-1]))).write.parquet(f"{scratch}/landed/{n}/{part}")
+
+    def run(**options):
+        landed = {n: f"{scratch}/landed/{n}/*" for n in names}
+        return streaming.history_stream(spark, landed, f"{scratch}/history", f"{scratch}/ck", build, **options)
+
+    crypto, others = names[2:3], (names[0], names[1], names[3])
+    land("a", others, at < F.lit(rest))
+    land("a", crypto, (at < F.lit(late_crypto[0])) & (at != F.lit(late_body)))
+    before = run(grace=timedelta(0))  # closes every batch seen
+    kept = before.collect()
+    assert before.filter(at == F.lit(late_body)).count() > 0
+    land("b", crypto, (at >= F.lit(late_crypto[0])) & (at < F.lit(rest)) | (at == F.lit(late_body)))
+    run(grace=timedelta(0))
+    land("c", names, at >= F.lit(rest))
+    got = run(complete=True)
+
+    price = ["processed_at", "source_reference", "exchange_rate_name", "total_bid_price", "total_ask_price", "updated_at"]
+    expected = build({n: getattr(t, n).filter(at <= F.lit(times[-1])) for n in names})
+    assert got.select(price).exceptAll(expected.select(price)).count() == 0
+    assert expected.select(price).exceptAll(got.select(price)).count() == 0
+    assert spark.createDataFrame(kept, HISTORY_SCHEMA).exceptAll(got).count() == 0  # stored rows stay as they were
+    assert run(complete=True).count() == got.count()
+
+
+def test_official_rates_are_carried_into_slots_and_never_back(spark, scratch):
+    # Made-up rates: the second one lands just after the 09:30 slot has ended.
+    local = lambda h, m, s=0: datetime(2024, 10, 1, h, m, s)
+    official = spark.createDataFrame(
+        [(local(2, 0), 5, "2024-09-30", 900.0), (local(2, 0), 5, "2024-09-29", 990.0), (local(2, 0), 4, "2024-09-30", 950.0),
+         (local(9, 30, 1), 5, "2024-10-01", 1000.0), (local(9, 20), 5, "2024-10-01", None)],
+        "processed_at timestamp_ntz, idVariable long, fecha string, valor double")
+    slots = ticks.snapshot_quotes(spark.createDataFrame(FIRST_FILE + SECOND_FILE, TICK_SCHEMA))
+    rates = {r.processed_at: (r.official_retailer_dollar, r.official_wholesale_dollar)
+             for r in history_from_slots(slots, _seed(spark), official=official).collect()}
+    assert rates == {local(9, 0): (950.0, 900.0), local(9, 30): (950.0, 900.0), local(18, 30): (950.0, 1000.0)}
+    gaps = {r.processed_at: (r.official_wholesale_dollar, r.gap) for r in ticks.official_gaps(slots, official).filter("feed = 'dollar'").collect()}
+    assert list(gaps.values()) == [(900.0, 1000.0 / 900.0 - 1)]
+    early = official.filter(F.col("processed_at") > F.lit(local(9, 0)))
+    assert ticks.official_gaps(slots, early).filter("official_wholesale_dollar IS NOT NULL").select("processed_at").distinct().count() == 1
