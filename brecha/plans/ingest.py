@@ -54,7 +54,7 @@ def quarantine(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) ->
 
 def key_drift(spark: SparkSession, root: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
-    # The validated lookup: it is broadcast, and validation bounds its size.
+    # The validated lookup; Spark broadcasts it while it is small.
     return payloads.payload_key_drift(t.dollar_payloads, t.crypto_payloads, exchange_names(spark, root), cfg)
 
 
