@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from brecha.llm.common import by_size
 
-RECORDS = ("record_id string, record_type string, refers_to string, target_uri string, segment long, "
-           "total_length long, block binary")
+RECORDS = ("record_id string, record_type string, refers_to string, target_uri string, payload_digest string, "
+           "payload_bytes long, segment long, total_length long, block binary")
 PAGES = ("record_id string, record_type string, refers_to string, target_uri string, payload_digest string, "
-         "payload binary, complete boolean")
+         "payload_bytes long, payload binary, complete boolean")
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 
@@ -59,8 +59,9 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, segm
     """Write a record for each row of ``pages`` (page_id, url, html) to gzipped archives in ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest
-    page_id is a response and the others revisit it. Null html is an empty payload. Repeated
-    rows are written as often as they occur, and pages without page_id are responses.
+    page_id is a response and the others revisit it, naming the payload's digest and length. Null
+    html is an empty payload. Repeated rows are written as often as they occur, and pages without
+    page_id are responses.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumns({
@@ -79,6 +80,7 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, segm
                         "WARC-Payload-Digest": f"sha1:{row['digest']}", "Content-Type": "application/http; msgtype=response"}
                 if row["response_id"] not in (None, row["page_id"]) and row["page_id"] is not None:
                     head |= {"WARC-Type": "revisit", "WARC-Refers-To": name(row["response_id"]),
+                             "WARC-Payload-Length": len(row["payload"]),
                              "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
                     out.append(record(head, b""))
                     continue
@@ -120,10 +122,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 rows, size = [], 0
                 for h, block in parse_records(gzip.decompress(content.as_py())):
                     number = h.get("warc-segment-number")
-                    total = h.get("warc-segment-total-length")
+                    total, length = h.get("warc-segment-total-length"), h.get("warc-payload-length")
                     rows.append((h.get("warc-segment-origin-id") or h.get("warc-record-id"), h.get("warc-type"),
-                                 h.get("warc-refers-to"), h.get("warc-target-uri"), number and int(number),
-                                 total and int(total), block))
+                                 h.get("warc-refers-to"), h.get("warc-target-uri"),
+                                 h.get("warc-payload-digest", "").removeprefix("sha1:") or None, length and int(length),
+                                 number and int(number), total and int(total), block))
                     size += len(block)
                     if size > 4 << 20:
                         yield _batch(rows, RECORDS)
@@ -144,19 +147,22 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 def _page(first: dict, block: bytes, whole: bool) -> tuple:
     """A row of PAGES from a record's first segment and its full block."""
+    known = (first["record_id"], first["record_type"], first["refers_to"], first["target_uri"])
+    if first["record_type"] == "revisit":
+        return *known, first["payload_digest"], first["payload_bytes"], b"", whole
     head, _, body = block.partition(b"\r\n\r\n")
     payload = unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body
     good = whole and payload is not None
     payload = payload if good else body
-    return (first["record_id"], first["record_type"], first["refers_to"], first["target_uri"],
-            hashlib.sha1(payload).hexdigest(), payload, good)
+    return *known, hashlib.sha1(payload).hexdigest(), len(payload), payload, good
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Every page of the archives, with segmented records put together.
 
     ``complete`` is false where segments are missing, the total length differs or the framing
-    is broken; the payload is then what was found. Only segments are shuffled. A record written
+    is broken; the payload is then what was found. A revisit has no payload of its own, but the digest and
+    length that its record names for it (null where it names none). Only segments are shuffled. A record written
     several times comes back as often.
     """
     records = read_records(spark, path)
@@ -191,17 +197,6 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_report(read: DataFrame) -> DataFrame:
-    """page_id, payload_bytes, payload_digest, record_type and refers_to (a page_id) of each page.
-
-    A revisit has the payload of the response it refers to.
-    """
-    number = lambda column: F.regexp_extract(column, "^<urn:page:(-?[0-9]+):", 1).try_cast("long")
-    rows = read.select("record_id", "record_type", "refers_to", "payload_digest",
-                       F.octet_length("payload").cast("long").alias("payload_bytes"))
-    responses = rows.where("record_type = 'response'").dropDuplicates(["record_id"]).select(
-        F.col("record_id").alias("response"), F.col("payload_bytes").alias("full_bytes"),
-        F.col("payload_digest").alias("full_digest"))
-    return rows.join(responses, rows.refers_to == responses.response, "left").select(
-        number("record_id").alias("page_id"), F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("full_digest", "payload_digest").alias("payload_digest"), "record_type",
-        number("refers_to").alias("refers_to"))
+    """page_id, payload_bytes, payload_digest, record_type and refers_to (a page_id) of each page."""
+    number = lambda column: F.regexp_extract(column, "^<urn:page:(-?[0-9]+):", 1).try_cast("long").alias(column)
+    return read.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to"))
