@@ -23,17 +23,19 @@ BLOCKS = ("shard int, first long, doc_ids array<long>, offsets array<long>, coun
           "dictionary_hash string, frames binary")
 
 
-def train_dictionary(docs: DataFrame, tokenizer_path: str, sample: int = 1_000, size: int = 65_536) -> bytes:
-    """A dictionary trained on the ids of ``sample`` short documents, chosen by a hash of doc_id.
+def train_dictionary(docs: DataFrame, tokenizer_path: str, sample: int = 2_000, size: int = 65_536) -> bytes:
+    """A dictionary trained on the ids of short documents, among about ``sample`` drawn by a hash of doc_id.
 
-    Only texts of up to 4,000 characters are drawn: they are what a dictionary helps, and they
-    bound what reaches the driver. Too little to train on gives an empty dictionary, with which
-    frames stand alone.
+    The share to draw follows from the number of rows, so what reaches the driver is the same for any
+    table: one text of up to 4,000 characters for each id drawn. Longer texts gain little from a
+    dictionary. Too little to train on gives an empty dictionary, with which frames stand alone.
     """
     from brecha.llm.word_encoder import word_encoder
 
-    short = docs.where(F.length("text").between(1, 4_000))
-    texts = [r[0] for r in short.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(sample).collect()]
+    parts = 1 << 40
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < F.lit(parts * sample // max(docs.count(), sample))
+    short = docs.where(drawn & F.length("text").between(1, 4_000)).groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = [r.text for r in sorted(short.collect(), key=lambda r: (r.doc_id is None, r.doc_id))]
     try:
         return zstandard.train_dictionary(size, word_encoder(tokenizer_path).encode(texts)).as_bytes()
     except (zstandard.ZstdError, ValueError):

@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -64,13 +65,28 @@ def test_suffixes_are_sorted():
 
 def test_token_store_gives_single_documents(spark, scratch):
     path = f"{folder()}/word_bpe_49k.json"
-    docs = spark.createDataFrame([(k, t) for k, t in enumerate([None, *ODD])], "doc_id long, text string")
+    texts = [None, *ODD, "long text, " * 120_000]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, frames string")
     token_store.write_store(docs, f"{scratch}/store", path)
     whole = Tokenizer.from_file(path)
-    assert [x.tolist() for x in token_store.read_document(spark, f"{scratch}/store", 2)] == [
-        whole.encode(ODD[1], add_special_tokens=False).ids + [2]]
+    ids = [whole.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert [x.tolist() for x in token_store.read_document(spark, f"{scratch}/store", 2)] == [ids[2]]
     index = sorted(token_store.read_index(spark, f"{scratch}/store").collect())
-    assert [r.start for r in index] == [0, *itertools.accumulate(r.n_tokens for r in index[:-1])]
+    starts = [0, *itertools.accumulate(map(len, ids))]
+    assert [tuple(r) for r in index] == [
+        (k, starts[k], len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for k, x in enumerate(ids)]
+    token_store.write_store(docs.limit(0), f"{scratch}/empty", path)
+    assert token_store.read_index(spark, f"{scratch}/empty").count() == 0
+
+
+def test_dictionary_sample_does_not_grow(spark, monkeypatch):
+    # Made-up documents; half the rows repeat one id.
+    seen = []
+    monkeypatch.setattr(WordEncoder, "encode", lambda self, texts: seen.append(len(texts)) or [b""])
+    for n in (4_000, 40_000):
+        docs = spark.range(n).selectExpr("if(id % 2 = 0, 7, id) AS doc_id", "concat('text ', id) AS text")
+        token_store.train_dictionary(docs, f"{folder()}/word_bpe_49k.json", sample=400)
+    assert all(100 < k < 300 for k in seen)
 
 
 def test_archived_pages_come_back_whole(spark, scratch):
@@ -81,10 +97,12 @@ def test_archived_pages_come_back_whole(spark, scratch):
     warc.write_pages(pages, f"{scratch}/warc")
     read = warc.read_pages(spark, f"{scratch}/warc")
     assert {bytes(r.payload).decode() for r in read.where("complete AND record_type = 'response'").collect()} == {long, "x", ""}
-    got = sorted(warc.page_report(read).select("page_id", "payload_bytes", "record_type", "refers_to").collect())
-    size = len(long.encode())
-    assert [tuple(r) for r in got] == [(1, size, "revisit", 2), (2, size, "response", None), *(
-        (k, n, "response", None) for k, n in ((3, 1), (4, 1), (5, 0), (6, 0)))]
+    got = sorted(warc.page_report(read).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect())
+    sized = lambda text: (len(text.encode()), hashlib.sha1(text.encode()).hexdigest())
+    assert [tuple(r) for r in got] == [(1, *sized(long), "revisit", 2), (2, *sized(long), "response", None), *(
+        (k, *sized(t), "response", None) for k, t in ((3, "x"), (4, "x"), (5, ""), (6, "")))]
+    warc.write_pages(pages.limit(0), f"{scratch}/empty")
+    assert warc.page_report(warc.read_pages(spark, f"{scratch}/empty")).count() == 0
 
 
 def test_statistics_and_rules(spark):
