@@ -52,6 +52,11 @@ def test_exact_duplicates(docs, rows, digest):
     assert len(got) == len(rows) and all(r.kept == (r.doc_id == r.keep_id) for r in got)
 
 
+def test_digests_of_exact_duplicates(docs, rows):
+    got = exact_dedup.exact_duplicates(docs).collect()
+    assert {r.doc_id: r.text_sha256 for r in got} == {d: e[2] for d, e in plain.exact_groups(rows).items()}
+
+
 def test_one_of_repeated_rows_stays(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "ab"), (None, "ab"), (None, None)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.text or "") for r in exact_dedup.drop_exact_duplicates(docs).collect()) == [(0, ""), (1, "a b")]
@@ -63,6 +68,15 @@ def test_shared_lines(docs, rows):
     assert sum(r.n_dropped for r in got)
 
 
+def test_passages_of_texts_over_a_megabyte(spark):
+    # Made-up text; the repeated passages lie at its start, around the first mebibyte, and at its end.
+    r = random.Random(5)
+    long = "".join(r.choices("abcdefgh ", k=(1 << 20) + 3_000))
+    rows = [(1, long), (2, long[:150] + "-" + long[(1 << 20) - 90:(1 << 20) + 80]), (3, "x" + long[-120:]), (4, long[500:580])]
+    got = passage_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 100).collect()
+    assert sorted((*r[:4], bytes(r.kept)) for r in got) == sorted(plain.without_passages(rows, 100))
+
+
 def test_repeated_passages(docs, rows):
     got = passage_dedup.drop_repeated_passages(docs, 100).collect()
     assert sorted((*r[:4], bytes(r.kept)) for r in got) == sorted(plain.without_passages(rows, 100))

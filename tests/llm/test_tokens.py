@@ -56,6 +56,38 @@ def test_packing_is_optimal_on_small_cases():
         assert len(bins) == min(len(set(p)) for p in itertools.product(range(len(lengths)), repeat=len(lengths)) if fits(p))
 
 
+def test_packed_documents_have_every_piece_once(spark):
+    # Made-up texts: one over several sequences, a null one, and repeated rows.
+    path = f"{folder()}/word_bpe_49k.json"
+    texts = [None, *ODD, "one more word " * 700, *["same text"] * 30]
+    docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, length int")
+    got = packing.pack_documents(docs, path, capacity=256, group_documents=15).collect()
+    whole, expected = Tokenizer.from_file(path), []
+    for k, text in enumerate(texts):
+        ids = whole.encode(text or "", add_special_tokens=False).ids + [1]
+        expected += [(k, at // 256, at, len(ids[at:at + 256]), zlib.crc32(np.array(ids[at:at + 256], "<u4").tobytes()))
+                     for at in range(0, len(ids), 256)]
+    assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == expected
+    for _, rows in itertools.groupby(sorted(got, key=lambda r: (r.sequence_id, r.offset)), key=lambda r: r.sequence_id):
+        end = 0
+        for r in rows:
+            assert r.offset == end
+            end += r.length
+        assert end <= 256
+    assert packing.pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_byte_bpe_round_trip(spark):
+    path = f"{folder()}/byte_bpe_50k.tiktoken"
+    bpe, texts = byte_bpe.ByteBpe(path), [None, *ODD, "long text " * 120_000, ODD[1]]
+    docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    ids = [bpe.encode(t or "") for t in texts]
+    assert sorted(map(tuple, byte_bpe.round_trip(docs, path).collect())) == [
+        (k, len(ids[k]), digest(" ".join(map(str, ids[k])).encode()), digest((t or "").encode())) for k, t in enumerate(texts)]
+    assert byte_bpe.round_trip(docs.limit(0), path).count() == 0
+
+
 def test_suffixes_are_sorted():
     r = random.Random(4)
     made = [bytes(r.choice(b"ab") for _ in range(r.randint(0, 9))) for _ in range(200)]
@@ -119,6 +151,36 @@ def test_statistics_and_rules(spark):
     assert quality_rules.learn_rules(values, np.zeros(3000, dtype=bool)) == []
 
 
+def test_judge_applies_base_limits_before_rules(spark):
+    # Made-up texts: too short, too repetitive, rejected by a rule, and good.
+    good = " ".join(f"w{k}" for k in range(60))
+    texts = [None, "few words", "a b c " * 40, good + " ####", good, good]
+    docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, source int")
+    rules = [quality_rules.Rule((quality_rules.Condition("symbol_share", True, 0.01),))]
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.judge(docs, rules).collect()}
+    assert got == {0: (True, False), 1: (True, False), 2: (True, False), 3: (False, False), 4: (False, True), 5: (False, True)}
+    assert quality_rules.judge(docs.limit(0), rules).count() == 0
+
+
+def test_states_are_the_most_likely_path():
+    # Made-up counts and lines; every possible path is tried.
+    r = random.Random(8)
+    lines = ["User: hi?", "and more.", "Bot: yes!", "User: fine", "so"]
+    states = range(len(transcripts.STATES))
+    seen = [transcripts.observe(x) for x in lines]
+    for _ in range(20):
+        model = transcripts.estimate({
+            **{("step", b, str(s)): r.randint(0, 9) for b in (-1, *states) for s in states},
+            **{(str(k), s, x[k]): r.randint(0, 9) for k in range(3) for s in states for x in seen}})
+
+        def odds(path):
+            steps = [model.start.get(path[0], -np.inf), *(model.step.get(p, -np.inf) for p in itertools.pairwise(path))]
+            return sum(steps) + sum(model.emit[k].get((s, x[k]), model.unseen[k][s]) for s, x in zip(path, seen) for k in range(3))
+
+        best = max(map(odds, itertools.product(states, repeat=len(lines))))
+        assert odds(model.path(lines)) == pytest.approx(best)
+
+
 @pytest.mark.parametrize("text, roles", [("User: hi there\nand more.\nBot: hello.", ["user", "assistant"]), ("", []), (None, [])])
 def test_transcripts(spark, text, roles):
     # Made-up chat turns.
