@@ -19,6 +19,12 @@ def priced_gaps(history: DataFrame) -> DataFrame:
     return benchmark_gaps(non_official(history)).filter((F.col("total_bid_price") != 0) & F.col(WHOLESALE_GAP).isNotNull())
 
 
+def daily_gaps(history: DataFrame) -> DataFrame:
+    """Mean wholesale gap per rate and local day; repeated history rows count once."""
+    return priced_gaps(history.distinct()).groupBy("exchange_rate_name", F.to_date("processed_at").alias("day")).agg(
+        F.avg(WHOLESALE_GAP).alias("gap"))
+
+
 def gap_daily_ohlc(history: DataFrame) -> DataFrame:
     """First, last, highest and lowest wholesale gap per rate and local day.
 
@@ -81,10 +87,8 @@ def devaluation_signal(history: DataFrame, official: DataFrame, days_ahead: int
     daily = official.withColumn("until", until).select("valor", F.explode(F.sequence("fecha", "until")).alias("day"))
     ahead = daily.select(F.date_sub("day", days_ahead).alias("day"), F.col("valor").alias("later"))
     rises = daily.join(ahead, "day").filter("valor != 0").select("day", (F.col("later") / F.col("valor") - 1).alias("rise"))
-    gaps = priced_gaps(history.distinct()).groupBy("exchange_rate_name", F.to_date("processed_at").alias("day")).agg(
-        F.avg(WHOLESALE_GAP).alias("gap"))
     varies = (F.count(F.lit(1)) >= 3) & (F.min("gap") < F.max("gap")) & (F.min("rise") < F.max("rise"))
-    return gaps.join(rises, "day").groupBy("exchange_rate_name").agg(
+    return daily_gaps(history).join(rises, "day").groupBy("exchange_rate_name").agg(
         F.count(F.lit(1)).alias("days"), F.avg("gap").alias("mean_gap"), F.avg("rise").alias("mean_rise"),
         F.when(varies, F.try_divide(
             F.covar_pop("gap", "rise"), F.stddev_pop("gap") * F.stddev_pop("rise"))).alias("correlation"))

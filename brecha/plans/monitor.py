@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brecha.config import DEFAULT, OFFICIAL_WHOLESALE, MonitorConfig
 from brecha.operators import history as hist
-from brecha.operators import mart, quality, reports, signals
+from brecha.operators import forecast, mart, quality, reports, signals
 from brecha.plans.ingest import official_indicator_series
 from brecha.plans.refresh import rows_with_previous
 from brecha.sinks import stored_high_water_mark, write_table
@@ -205,3 +205,8 @@ def devaluation_signal(spark: SparkSession, root: str, cfg: MonitorConfig = DEFA
     wholesale = next(i for i, name in cfg.official_indicators if name == OFFICIAL_WHOLESALE)
     official = official_indicator_series(spark, root).filter(F.col("idVariable") == wholesale)
     return signals.devaluation_signal(_history(spark, root), official)
+
+
+def gap_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each rate's next daily wholesale gap, forecast from the days before, and every earlier forecast beside what came."""
+    return forecast.gap_forecast(_history(spark, root))
