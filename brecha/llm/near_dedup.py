@@ -166,25 +166,65 @@ class Block:
         return [self.ids[i] for i in alike[at]]
 
 
+def links_among(held: list[tuple], visitors: list[tuple], percent: int) -> list[tuple[int, int]]:
+    """Links of ``visitors`` to the documents ``held`` in the bands they visit."""
+    bands: dict[int, tuple[list, list]] = {}
+    for band in {band for _, visited in visitors for band in visited}:
+        bands[band] = [], []
+    for side, documents in enumerate((held, visitors)):
+        for member, of_member in documents:
+            for band in of_member:
+                if band in bands:
+                    bands[band][side].append(member)
+    links = []
+    for members, guests in bands.values():
+        if members:
+            block = Block(*zip(*members))
+            links += [(doc_id, other) for doc_id, component, own in guests for other in block.links(component, own, percent)]
+    return links
+
+
+def meeting_places(members: DataFrame) -> DataFrame:
+    """Where members of bands meet: hub, band, block, doc_id, component, ``within`` and ``visited``.
+
+    Members outside a band's largest component visit it, to be compared with every other member.
+    Similar documents share many bands, mostly with one hub. So all bands of a hub meet in one place,
+    where each document is held once, or each band meets apart if fewer documents move then. Large
+    places are divided into blocks, and visitors come to every block.
+    """
+    parts = members.groupBy("hub", "band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    bands = (parts.groupBy("hub", "band").agg(F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"),
+                                            ranked_id(F.max(ranked(F.col("n"), F.col("component")))).alias("largest"))
+             .where("parts > 1").select("hub", "band", "largest", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    visits = F.col("component") != F.col("largest")
+    members = members.join(bands, ["hub", "band"]).withColumn("visited", F.when(visits, F.col("band")))
+    around = written(members.groupBy("hub", "doc_id", "component").agg(
+        F.min("n_shingles").alias("n_shingles"), F.collect_list("band").alias("within"), F.collect_list("visited").alias("visited"),
+        F.sum(F.when(visits, F.col("blocks")).otherwise(1)).alias("moves")), "near_dedup")
+    visitors = F.count_if(F.size("visited") > 0)
+    hubs = (around.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"), F.count(F.lit(1)).alias("n"),
+                                      visitors.alias("visitors"), F.sum("moves").alias("moves"))
+            .select("hub", "blocks", (F.col("n") + F.col("visitors") * (F.col("blocks") - 1) > F.col("moves")).alias("apart")))
+    none = F.array().cast("array<long>")
+    together = around.join(hubs.where("NOT apart"), "hub").select(
+        "hub", F.lit(0).cast("long").alias("band"), "blocks", "doc_id", "component", "within", "visited")
+    apart = members.join(hubs.where("apart"), "hub", "left_semi").select(
+        "hub", "band", "blocks", "doc_id", "component", F.array("band").alias("within"),
+        F.when(visits, F.array("band")).otherwise(none).alias("visited"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    blocks = F.when(F.size("visited") > 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
+    return (together.union(apart).withColumn("block", F.explode(blocks))
+            .withColumn("within", F.when(F.col("block") == own, F.col("within")).otherwise(none))
+            .select("hub", "band", "block", "doc_id", "component", "within", "visited"))
+
+
 def links_within_bands(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between members of a band that lie in different components.
 
     ``members`` has doc_id, n_shingles, band, hub and component. The hub has been compared with all
-    and is left out. Members outside the band's largest component are compared with every other
-    member. Large bands are held in blocks, each by one task, and those members visit every block.
+    and is left out. Each place where the others meet is held by one task.
     """
-    members = members.where("doc_id != hub")
-    parts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
-    bands = (parts.groupBy("band").agg(F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"),
-                                     ranked_id(F.max(ranked(F.col("n"), F.col("component")))).alias("largest"))
-             .where("parts > 1").select("band", "largest", F.ceil(F.col("size") / BLOCK).alias("blocks")))
-    members = members.join(bands, "band")
-    held = members.select("doc_id", "component", "band", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
-                          F.lit(False).alias("visits"))
-    visitors = members.where("component != largest").select(
-        "doc_id", "component", "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-        F.lit(True).alias("visits"))
-    rows = written(held.union(visitors), "near_dedup")
+    rows = written(meeting_places(members.where("doc_id != hub")), "near_dedup")
 
     def hashed(batches):
         for batch in by_size(batches, "text"):
@@ -192,26 +232,31 @@ def links_within_bands(members: DataFrame, texts: DataFrame, percent: int) -> Da
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     def compare(batches):
-        place, waiting, block = None, [], None
+        def found(links):
+            return pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        place, held, visitors, size = None, [], [], 0
         for batch in by_size(batches, "shingles"):
             links = []
-            for band, number, visits, doc_id, component, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                if (band, number) != place:
-                    place, waiting, block = (band, number), [], None
-                own = np.frombuffer(shingles, dtype=np.uint64)
-                if not visits:
-                    waiting.append((doc_id, component, own))
-                elif waiting or block:
-                    if waiting:
-                        block, waiting = Block(*zip(*waiting)), []
-                    links += [(doc_id, other) for other in block.links(component, own, percent)]
-            yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+            for *at, doc_id, component, within, visited, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                # Visitors from other blocks come after all that a block holds, and are compared in portions.
+                if at != place or size > BLOCK and not within:
+                    links += links_among(held, visitors, percent)
+                    place, held, visitors, size = at, held if at == place else [], [], 0
+                member = doc_id, component, np.frombuffer(shingles, dtype=np.uint64)
+                if within:
+                    held.append((member, within))
+                if visited:
+                    visitors.append((member, visited))
+                    size += len(member[2])
+            yield found(links)
+        yield found(links_among(held, visitors, percent))
 
     sets = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
         hashed, "doc_id long, shingles binary")
-    place = ["band", "block"]
-    return (rows.join(sets, "doc_id").select(*place, "visits", "doc_id", "component", "shingles").repartition(*place)
-            .sortWithinPartitions(*place, "visits").mapInArrow(compare, "a long, b long"))
+    place = ["hub", "band", "block"]
+    return (rows.join(sets, "doc_id").select(*place, "doc_id", "component", "within", "visited", "shingles").repartition(*place)
+            .sortWithinPartitions(*place, F.size("within").desc()).mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -153,6 +153,18 @@ def test_near_duplicates_within_a_large_family(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == expected
 
 
+def test_texts_that_share_many_bands_move_once(spark, monkeypatch):
+    words = [f"w{k}" for k in range(100)]
+    texts = [(1, " ".join(words)), (2, " ".join([*words, "x"])), (3, "a b c d e f"), (4, " ".join(["y", *words])), (5, "g h i j k l")]
+    members = spark.createDataFrame([(d, len(t.split()) - 4, band, 9, d) for d, t in texts for band in range(20)],
+                                    "doc_id long, n_shingles long, band long, hub long, component long")
+    moved, written = [], near_dedup.written
+    monkeypatch.setattr(near_dedup, "written", lambda df, job: moved.append(written(df, job)) or moved[-1])
+    links = near_dedup.links_within_bands(members, spark.createDataFrame(texts, "doc_id long, text string"), 85).collect()
+    assert {d for link in links for d in link} == {1, 2, 4}
+    assert sorted(r.doc_id for r in moved[-1].collect()) == [1, 2, 3, 4, 5]
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for result in (exact_dedup.exact_duplicates(none), line_dedup.drop_shared_lines(none),
